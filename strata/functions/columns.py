@@ -7,8 +7,6 @@ Spark SQL lacks and runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,18 +66,18 @@ def round_half_up_2(mean: Column) -> Column:
     )
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return unicodedata.normalize("NFC", text).strip().lower()
+def fold_text(text: Column) -> Column:
+    """Folded form of free text: Unicode NFC, surrounding white space removed,
+    then lower-cased by the Unicode default case mapping.
 
+    Spark SQL has no Unicode normalization, so this runs as an Arrow-batched
+    pandas UDF.  The function is defined locally so it is shipped by value and
+    executors need nothing but pandas.
+    """
 
-@pandas_udf(T.StringType())
-def _fold_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_fold, na_action="ignore")
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata
 
+        return texts.map(lambda s: unicodedata.normalize("NFC", s).strip().lower(), na_action="ignore")
 
-def fold_text(text: Column) -> Column:
-    """Folded form of free text: Unicode NFC, surrounding white space removed,
-    then lower-cased by the Unicode default case mapping."""
-    return _fold_udf(text)
+    return pandas_udf(fold, T.StringType())(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.plans.staging import STAGED_LINKS_SQL, STAGED_MOVIES_SQL, STAGED_RATINGS_SQL, STAGED_TAGS_SQL
 from strata.sources import versioned
 
 
@@ -51,3 +52,23 @@ def write_curated(df: DataFrame, root: str, inputs: tuple[str, ...]) -> str:
     Refuses a root that overlaps any input location.
     """
     return versioned.write_version(df, root, inputs=inputs)
+
+
+# Reference SQL (DuckDB dialect) for both curated tables, as a WITH clause
+# that queries over the layers start from; the staged tables come first.
+LAYERS_SQL = f"""
+WITH staged_movies AS ({STAGED_MOVIES_SQL}),
+staged_ratings AS ({STAGED_RATINGS_SQL}),
+staged_tags AS ({STAGED_TAGS_SQL}),
+staged_links AS ({STAGED_LINKS_SQL}),
+movie_ratings AS (
+    SELECT m.movieid, m.title, m.genres, r.avg_rating
+    FROM staged_movies m
+    LEFT JOIN (SELECT movieid, avg(rating) AS avg_rating
+               FROM staged_ratings WHERE movieid IS NOT NULL GROUP BY movieid) r
+      ON m.movieid = r.movieid),
+user_tags AS (
+    SELECT userid, tag, count(*) AS tag_count FROM staged_tags GROUP BY userid, tag)
+"""
+MOVIE_RATINGS_SQL = LAYERS_SQL + "SELECT movieid, title, genres, avg_rating FROM movie_ratings"
+USER_TAGS_SQL = LAYERS_SQL + "SELECT userid, tag, tag_count FROM user_tags"

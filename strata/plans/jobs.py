@@ -16,14 +16,16 @@ does not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import merge as merge_ops
 from strata.operators import quality as q
 from strata.operators.dedup import latest_per_key
-from strata.plans import curated, reports, suites
+from strata.operators import profile, sketches
+from strata.plans import curated, diagnostics, reports, suites
 from strata.plans.runs import split_latest_load
 from strata.plans.staging import reduce_source, stage_raw_table, stage_table
-from strata.plans.tables import KEYS, SURVIVOR_ORDER, raw_path, read_raw
+from strata.plans.tables import KEYS, SURVIVOR_ORDER, TABLES, raw_path, read_raw
 from strata.session import workspace
 from strata.sources import versioned
 
@@ -253,3 +255,97 @@ def check_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = q.validate(read_raw(spark, tables_dir, "ratings"), "raw_ratings", [q.between("rating", 0.5, 5.0)])
     return results.select("element_count", "missing_count", "unexpected_count", "unexpected_percent", "success")
 
+
+
+# --- diagnostics of the raw runs ----------------------------------------------------
+
+def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, tables_dir, t) for t in TABLES}
+
+
+def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole repeated rows, copies from later runs and conflicting keys per raw table."""
+    return diagnostics.duplicate_report(_raw_tables(spark, tables_dir), KEYS)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ratings run: rows, rows older than the previous run's start, rows from the future."""
+    return diagnostics.late_arrivals(read_raw(spark, tables_dir, "ratings"))
+
+
+def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ratings run: rows, keys, new keys and keys seen before."""
+    return diagnostics.load_run_summary(read_raw(spark, tables_dir, "ratings"), KEYS["ratings"])
+
+
+def rating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and movie pairs whose rating was revised."""
+    return diagnostics.rating_revisions(read_raw(spark, tables_dir, "ratings"))
+
+
+def title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies whose title differs between raw rows."""
+    return diagnostics.title_conflicts(read_raw(spark, tables_dir, "movies"))
+
+
+def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags written in several forms differing by case, blanks or Unicode composition."""
+    return diagnostics.tag_variants(read_raw(spark, tables_dir, "tags"))
+
+
+def quarantine_bad_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split raw ratings into passed and quarantined tables in one pass; return
+    the quarantined rows with their reason."""
+    labelled = diagnostics.label_ratings(read_raw(spark, tables_dir, "ratings"))
+    verdict = F.when(F.col(diagnostics.QUARANTINE_REASON).isNull(), "passed").otherwise("quarantined")
+    root = workspace(spark, "quarantine")
+    path = versioned.write_version(labelled.withColumn("verdict", verdict), root,
+                                   inputs=(raw_path(tables_dir, "ratings"),), partition_by=("verdict",))
+    return spark.read.parquet(f"{path}/verdict=quarantined")
+
+
+def reconcile_raw_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows, distinct raw keys and staged rows per table."""
+    raw = _raw_tables(spark, tables_dir)
+    return diagnostics.reconcile_raw_staged(raw, {t: reduce_source(df, t) for t, df in raw.items()}, KEYS)
+
+
+def reconcile_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated tables against the staged tables they came from."""
+    movies, ratings, tags = (staged(spark, tables_dir, t) for t in ("movies", "ratings", "tags"))
+    return diagnostics.reconcile_curated(movies, ratings, tags, curated.movie_ratings(movies, ratings),
+                                         curated.user_tags(tags))
+
+
+# --- profiles and sketches ------------------------------------------------------
+
+def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and exact distinct values of every raw column."""
+    return profile.profiles({f"raw_{t}": df for t, df in _raw_tables(spark, tables_dir).items()})
+
+
+def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULLs exactly, distinct values estimated, for every raw column."""
+    return profile.profiles({f"raw_{t}": df for t, df in _raw_tables(spark, tables_dir).items()}, approximate=True)
+
+
+def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per rated movie."""
+    ratings = read_raw(spark, tables_dir, "ratings").where(
+        F.col("movieid").isNotNull() & F.col("userid").isNotNull()
+    )
+    return sketches.distinct_estimate(ratings, ["movieid"], "userid", alias="raters_estimate")
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile rating of each movie's staged ratings."""
+    ratings = staged(spark, tables_dir, "ratings").where(
+        F.col("movieid").isNotNull() & sketches.not_nan(F.col("rating"))
+    )
+    return sketches.quantiles(ratings, ["movieid"], "rating", {"median_rating": 0.5, "p90_rating": 0.9})
+
+
+def approx_popular_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty tags with the most distinct users, estimated in one pass."""
+    tags = read_raw(spark, tables_dir, "tags").where(F.col("tag").isNotNull() & F.col("userid").isNotNull())
+    return sketches.top_by_distinct(tags, "tag", "userid", 20, alias="total_estimate")

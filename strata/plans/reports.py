@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up_2
+from strata.plans.curated import LAYERS_SQL
 
 
 def top_movies(movie_ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -99,3 +100,68 @@ def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataF
     if order:
         return df.orderBy(*order).limit(n)
     return df.limit(n)
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the layers' WITH clause.
+TOP_MOVIES_SQL = LAYERS_SQL + """
+SELECT title, avg_rating, genres FROM movie_ratings
+ORDER BY avg_rating DESC NULLS LAST, movieid ASC NULLS LAST
+LIMIT 10
+"""
+
+POPULAR_TAGS_SQL = LAYERS_SQL + """
+SELECT tag, count(*) AS total FROM user_tags
+GROUP BY tag
+ORDER BY total DESC, tag ASC NULLS LAST
+LIMIT 20
+"""
+
+TOP_RATED_MIN_VOTES_SQL = LAYERS_SQL + """
+SELECT title, num_ratings, avg_rating FROM (
+    SELECT m.movieid, m.title, s.num_ratings,
+           CASE WHEN isnan(s.mean) THEN 'NaN'::DOUBLE
+                ELSE round(CAST(s.mean AS DECIMAL(38, 14)), 2)::DOUBLE END AS avg_rating
+    FROM staged_movies m
+    JOIN (SELECT movieid, count(rating) AS num_ratings, avg(rating) AS mean
+          FROM staged_ratings WHERE movieid IS NOT NULL
+          GROUP BY movieid HAVING count(rating) >= 50) s
+      ON m.movieid = s.movieid)
+ORDER BY avg_rating DESC NULLS LAST, movieid
+LIMIT 10
+"""
+
+MOVIE_RATING_STATS_SQL = LAYERS_SQL + """
+SELECT m.movieid, m.title, s.num_ratings, s.avg_rating
+FROM staged_movies m
+JOIN (SELECT movieid, count(rating) AS num_ratings, avg(rating) AS avg_rating
+      FROM staged_ratings WHERE movieid IS NOT NULL GROUP BY movieid) s
+  ON m.movieid = s.movieid
+"""
+
+UNRATED_MOVIES_SQL = LAYERS_SQL + """
+SELECT movieid, title FROM staged_movies m
+WHERE NOT EXISTS (SELECT 1 FROM staged_ratings r WHERE r.rating IS NOT NULL AND r.movieid = m.movieid)
+"""
+
+ORPHAN_RATINGS_SQL = LAYERS_SQL + """
+SELECT movieid, count(*) AS rating_rows, count(DISTINCT userid) AS users
+FROM staged_ratings r
+WHERE movieid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_movies m WHERE m.movieid = r.movieid)
+GROUP BY movieid
+"""
+
+MOVIES_WITHOUT_LINKS_SQL = LAYERS_SQL + """
+SELECT movieid, title FROM staged_movies m
+WHERE movieid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_links l WHERE l.movieid = m.movieid)
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT table_name, row_count FROM (
+    SELECT 'links' AS table_name, count(*) AS row_count FROM raw_links
+    UNION ALL SELECT 'movies', count(*) FROM raw_movies
+    UNION ALL SELECT 'ratings', count(*) FROM raw_ratings
+    UNION ALL SELECT 'tags', count(*) FROM raw_tags)
+ORDER BY table_name
+"""

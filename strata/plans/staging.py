@@ -54,3 +54,52 @@ def stage_raw_table(spark: SparkSession, table: str, raw_location: str, staged_r
     source = spark.read.parquet(raw_location)
     return stage_table(spark, source, f"{staged_root.rstrip('/')}/{table}", KEYS[table],
                        SURVIVOR_ORDER[table], inputs=(raw_location,))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# names) for the first-run staged tables: the greatest row per key.
+STAGED_MOVIES_SQL = """
+SELECT movieid, title, genres, loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY movieid
+          ORDER BY loaded_at DESC NULLS LAST, title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+      FROM raw_movies)
+WHERE rn = 1
+"""
+
+STAGED_RATINGS_SQL = """
+SELECT userid, movieid, rating, timestamp, loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY userid, movieid
+          ORDER BY timestamp DESC NULLS LAST, rating DESC NULLS LAST, loaded_at DESC NULLS LAST) AS rn
+      FROM raw_ratings)
+WHERE rn = 1
+"""
+
+STAGED_TAGS_SQL = """
+SELECT userid, movieid, tag, timestamp, loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY userid, movieid, tag
+          ORDER BY timestamp DESC NULLS LAST, loaded_at DESC NULLS LAST) AS rn
+      FROM raw_tags)
+WHERE rn = 1
+"""
+
+STAGED_LINKS_SQL = """
+SELECT movieid, imdbid, tmdbid, loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY movieid
+          ORDER BY loaded_at DESC NULLS LAST, imdbid DESC NULLS LAST, tmdbid DESC NULLS LAST) AS rn
+      FROM raw_links)
+WHERE rn = 1
+"""
+
+# Ratings kept per key by the latest extraction run first.
+LATEST_LOAD_RATINGS_SQL = """
+SELECT userid, movieid, rating, timestamp, loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY userid, movieid
+          ORDER BY loaded_at DESC NULLS LAST, timestamp DESC NULLS LAST, rating DESC NULLS LAST) AS rn
+      FROM raw_ratings)
+WHERE rn = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import quality as q
+from strata.plans.curated import LAYERS_SQL
 from strata.plans.tables import RAW_COLUMNS
 
 MOVIE_RATINGS_SUITE = "suite_tests_movie_ratings"
@@ -88,3 +89,77 @@ def check_raw(targets: list[tuple[str, DataFrame, list[q.Check]]]) -> DataFrame:
     """Run checks on raw tables; one row per (table, column) target."""
     parts = [_per_column(q.validate(df, name, checks), name) for name, df, checks in targets]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the checks.
+def _check_sql(suite: str, check: str, column: str, table: str, unexpected: str, denominator: str) -> str:
+    return f"""
+SELECT '{suite}' AS suite, '{check}' AS check_type, '{column}' AS column_name,
+       u = 0 AS success, e AS element_count, m AS missing_count, u AS unexpected_count,
+       100.0 * u / nullif({denominator}, 0) AS unexpected_percent, CAST(NULL AS VARCHAR) AS observed
+FROM (SELECT count(*) AS e, count(*) - count({column}) AS m, {unexpected} AS u FROM {table})
+"""
+
+
+def _unique_sql(suite: str, column: str, table: str) -> str:
+    repeated = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+                f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1))")
+    return _check_sql(suite, q.UNIQUE, column, table, repeated, "e - m")
+
+
+def _between_sql(suite: str, column: str, table: str, low: float, high: float) -> str:
+    outside = (f"count(*) FILTER (WHERE {column} IS NOT NULL AND "
+               f"(isnan({column}::DOUBLE) OR {column} < {low} OR {column} > {high}))")
+    return _check_sql(suite, q.BETWEEN, column, table, outside, "e - m")
+
+
+def _not_null_sql(suite: str, column: str, table: str) -> str:
+    return _check_sql(suite, q.NOT_NULL, column, table, "count(*) - count(" + column + ")", "e")
+
+
+def _columns_sql(suite: str, names: str) -> str:
+    return (f"SELECT '{suite}' AS suite, '{q.COLUMNS_MATCH}' AS check_type, CAST(NULL AS VARCHAR) AS column_name, "
+            f"true AS success, CAST(NULL AS BIGINT) AS element_count, CAST(NULL AS BIGINT) AS missing_count, "
+            f"CAST(NULL AS BIGINT) AS unexpected_count, CAST(NULL AS DOUBLE) AS unexpected_percent, "
+            f"'{names}' AS observed")
+
+
+_MOVIE_SUITE_SELECTS = [
+    _columns_sql(MOVIE_RATINGS_SUITE, "movieid,title,genres,avg_rating"),
+    _unique_sql(MOVIE_RATINGS_SUITE, "movieid", "movie_ratings"),
+    _not_null_sql(MOVIE_RATINGS_SUITE, "movieid", "movie_ratings"),
+    _between_sql(MOVIE_RATINGS_SUITE, "avg_rating", "movie_ratings", 0, 5),
+]
+_USER_TAGS_SUITE_SELECTS = [
+    _columns_sql(USER_TAGS_SUITE, "userid,tag,tag_count"),
+    _not_null_sql(USER_TAGS_SUITE, "userid", "user_tags"),
+    _between_sql(USER_TAGS_SUITE, "tag_count", "user_tags", 0, 1000),
+]
+
+SUITE_MOVIE_RATINGS_SQL = LAYERS_SQL + "\nUNION ALL\n".join(_MOVIE_SUITE_SELECTS)
+SUITE_USER_TAGS_SQL = LAYERS_SQL + "\nUNION ALL\n".join(_USER_TAGS_SUITE_SELECTS)
+VALIDATE_CURATED_SQL = LAYERS_SQL + "\nUNION ALL\n".join(_MOVIE_SUITE_SELECTS + _USER_TAGS_SUITE_SELECTS)
+
+QUALITY_VERDICT_SQL = LAYERS_SQL + ", results AS (" + "\nUNION ALL\n".join(
+    _MOVIE_SUITE_SELECTS + _USER_TAGS_SUITE_SELECTS) + """)
+SELECT suite AS scope, bool_and(success) AS success, count(*) FILTER (WHERE NOT success) AS failed_checks
+FROM results GROUP BY suite
+UNION ALL
+SELECT 'all', bool_and(success), count(*) FILTER (WHERE NOT success) FROM results
+"""
+
+_PER_COLUMN_SQL = ("SELECT suite AS table_name, column_name, element_count, missing_count, unexpected_count, "
+                   "unexpected_percent, success ")
+
+CHECK_UNIQUE_SQL = _PER_COLUMN_SQL + "FROM (" + (
+    "\nUNION ALL\n".join([_unique_sql("raw_movies", "movieid", "raw_movies"),
+                          _unique_sql("raw_links", "movieid", "raw_links")])) + ")"
+
+CHECK_NOT_NULL_SQL = _PER_COLUMN_SQL + "FROM (" + (
+    "\nUNION ALL\n".join([_not_null_sql("raw_ratings", "userid", "raw_ratings"),
+                          _not_null_sql("raw_ratings", "movieid", "raw_ratings"),
+                          _not_null_sql("raw_tags", "userid", "raw_tags"),
+                          _not_null_sql("raw_tags", "movieid", "raw_tags")])) + ")"
+
+CHECK_BETWEEN_SQL = ("SELECT element_count, missing_count, unexpected_count, unexpected_percent, success FROM ("
+                     + _between_sql("raw_ratings", "rating", "raw_ratings", 0.5, 5.0) + ")")

@@ -69,7 +69,8 @@ def ensure_distinct_paths(output_root: str, input_paths: list[str]) -> None:
 
 
 def write_version(df: DataFrame, root: str, inputs: tuple[str, ...] = (), fmt: str = "parquet",
-                  tag: str | None = None, compression: str | None = None) -> str:
+                  tag: str | None = None, compression: str | None = None,
+                  partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new complete version of the table at ``root``; return its path.
 
     The write fails rather than touching an existing folder, and it refuses a
@@ -81,6 +82,8 @@ def write_version(df: DataFrame, root: str, inputs: tuple[str, ...] = (), fmt: s
     writer = df.write.mode("errorifexists").format(fmt)
     if compression:
         writer = writer.option("compression", compression)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
 
