@@ -22,7 +22,7 @@ from strata.operators import merge as merge_ops
 from strata.operators import quality as q
 from strata.operators.dedup import latest_per_key
 from strata.operators import profile, sketches
-from strata.plans import curated, diagnostics, reports, suites
+from strata.plans import curated, diagnostics, refresh, reports, suites
 from strata.plans.runs import split_latest_load
 from strata.plans.staging import reduce_source, stage_raw_table, stage_table
 from strata.plans.tables import KEYS, SURVIVOR_ORDER, TABLES, raw_path, read_raw
@@ -82,23 +82,35 @@ def dedup_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- curated --------------------------------------------------------------------
 
+def build_curated_tables(spark: SparkSession, tables_dir: str, tables=("movie_ratings", "user_tags")) -> dict[str, str]:
+    """Stage what the curated tables need, then write them; return their locations."""
+    root = workspace(spark, "refresh")
+    needs = {"movie_ratings": ("movies", "ratings"), "user_tags": ("tags",)}
+    staged_paths = {}
+    for table in tables:
+        for source in needs[table]:
+            if source not in staged_paths:
+                staged_paths[source] = stage_raw_table(spark, source, raw_path(tables_dir, source), f"{root}/staged")
+    read = {t: spark.read.parquet(p) for t, p in staged_paths.items()}
+    built = {}
+    if "movie_ratings" in tables:
+        built["movie_ratings"] = curated.write_curated(
+            curated.movie_ratings(read["movies"], read["ratings"]), f"{root}/curated/movie_ratings",
+            inputs=(staged_paths["movies"], staged_paths["ratings"]))
+    if "user_tags" in tables:
+        built["user_tags"] = curated.write_curated(
+            curated.user_tags(read["tags"]), f"{root}/curated/user_tags", inputs=(staged_paths["tags"],))
+    return built
+
+
 def build_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage movies and ratings, then replace the curated movie_ratings table."""
-    root = workspace(spark, "refresh")
-    movies = stage_raw_table(spark, "movies", raw_path(tables_dir, "movies"), f"{root}/staged")
-    ratings = stage_raw_table(spark, "ratings", raw_path(tables_dir, "ratings"), f"{root}/staged")
-    table = curated.movie_ratings(spark.read.parquet(movies), spark.read.parquet(ratings))
-    path = curated.write_curated(table, f"{root}/curated/movie_ratings", inputs=(movies, ratings))
-    return spark.read.parquet(path)
+    return spark.read.parquet(build_curated_tables(spark, tables_dir, ("movie_ratings",))["movie_ratings"])
 
 
 def build_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage tags, then replace the curated user_tags table."""
-    root = workspace(spark, "refresh")
-    tags = stage_raw_table(spark, "tags", raw_path(tables_dir, "tags"), f"{root}/staged")
-    path = curated.write_curated(curated.user_tags(spark.read.parquet(tags)),
-                                 f"{root}/curated/user_tags", inputs=(tags,))
-    return spark.read.parquet(path)
+    return spark.read.parquet(build_curated_tables(spark, tables_dir, ("user_tags",))["user_tags"])
 
 
 # --- reports --------------------------------------------------------------------
@@ -200,7 +212,8 @@ def suite_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _curated_written(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return build_movie_ratings(spark, tables_dir), build_user_tags(spark, tables_dir)
+    built = build_curated_tables(spark, tables_dir)
+    return spark.read.parquet(built["movie_ratings"]), spark.read.parquet(built["user_tags"])
 
 
 def validate_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,3 +362,19 @@ def approx_popular_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty tags with the most distinct users, estimated in one pass."""
     tags = read_raw(spark, tables_dir, "tags").where(F.col("tag").isNotNull() & F.col("userid").isNotNull())
     return sketches.top_by_distinct(tags, "tag", "userid", 20, alias="total_estimate")
+
+
+# --- the whole refresh ---------------------------------------------------------
+
+def refresh_layers(spark: SparkSession, tables_dir: str, run_id: str = "run_001") -> DataFrame:
+    """Stage the four raw tables, rebuild both curated tables, validate them and
+    append the report; return this run's report rows."""
+    root = workspace(spark, "layers")
+    return refresh.refresh(
+        spark,
+        {t: raw_path(tables_dir, t) for t in TABLES},
+        staged_root=f"{root}/staged",
+        curated_root=f"{root}/curated",
+        report_path=f"{root}/reports/quality",
+        run_id=run_id,
+    )

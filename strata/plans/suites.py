@@ -163,3 +163,12 @@ CHECK_NOT_NULL_SQL = _PER_COLUMN_SQL + "FROM (" + (
 
 CHECK_BETWEEN_SQL = ("SELECT element_count, missing_count, unexpected_count, unexpected_percent, success FROM ("
                      + _between_sql("raw_ratings", "rating", "raw_ratings", 0.5, 5.0) + ")")
+
+REFRESH_LAYERS_SQL = (LAYERS_SQL + ", results AS (" + "\nUNION ALL\n".join(
+    _MOVIE_SUITE_SELECTS + _USER_TAGS_SUITE_SELECTS) + ")\n"
+    "SELECT 'ingestion' AS stage, 'run_001' AS run_id, * FROM results")
+
+QUALITY_REPORT_SQL = (LAYERS_SQL + ", results AS (" + "\nUNION ALL\n".join(
+    _MOVIE_SUITE_SELECTS + _USER_TAGS_SUITE_SELECTS) + ")\n"
+    "SELECT 'ingestion' AS stage, r.run_id, results.* FROM results, "
+    "(VALUES ('run_001'), ('run_002')) AS r(run_id)")
