@@ -10,10 +10,12 @@ insert of unmatched rows:
 * duplicate target rows of a matched key are all updated.
 
 Keys compare with ``=`` by default, so a NULL key part never matches and such
-source rows are inserted beside the target's.  Those rows skip the join
-entirely: they cannot match, and routing them around it keeps an
-accumulation of NULL keys from landing on a single reducer.  With
-``null_safe=True`` keys compare with ``<=>`` instead.
+source rows are inserted beside the target's.  The join carries one more
+key, a salt that is 0 for complete keys and a hash of the whole row when a
+key part is NULL: it changes no match (those rows match nothing anyway) but
+spreads an accumulation of NULL-key rows over all reducers instead of
+hashing them to one.  With ``null_safe=True`` keys compare with ``<=>``;
+each side then holds at most one row per key, NULLs included.
 
 The source must hold one row per key; :func:`strata.operators.dedup.latest_per_key`
 provides that.
@@ -41,10 +43,24 @@ def require_same_columns(target_columns: list[str], source_columns: list[str]) -
         )
 
 
+_SALT = "__null_key_salt"
+SALT_BUCKETS = 4096
+
+
+def _salted(df: DataFrame, keys: list[str]) -> DataFrame:
+    row_hash = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(SALT_BUCKETS))
+    return df.withColumn(_SALT, F.when(any_null(keys), row_hash).otherwise(F.lit(0)))
+
+
 def _joined(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
-    s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-    return t.join(s, keys_equal("t", "s", keys, null_safe), "full_outer")
+    if null_safe:
+        t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
+        s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
+        return t.join(s, keys_equal("t", "s", keys, True), "full_outer")
+    t = _salted(target, keys).withColumn(_IN_TARGET, F.lit(True)).alias("t")
+    s = _salted(source, keys).withColumn(_IN_SOURCE, F.lit(True)).alias("s")
+    cond = keys_equal("t", "s", keys, False) & (F.col(f"t.{_SALT}") == F.col(f"s.{_SALT}"))
+    return t.join(s, cond, "full_outer")
 
 
 def merge_actions(target: DataFrame, source: DataFrame, keys: list[str],
@@ -65,17 +81,7 @@ def merge_actions(target: DataFrame, source: DataFrame, keys: list[str],
         values = [F.when(in_s, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in columns]
         return joined.select(*values, action.alias(ACTION))
 
-    if null_safe:
-        return project(_joined(target, source, keys, True))
-
-    t_null = target.where(any_null(keys))
-    s_null = source.where(any_null(keys))
-    t_keyed = target.where(~any_null(keys))
-    s_keyed = source.where(~any_null(keys))
-    merged = project(_joined(t_keyed, s_keyed, keys, False))
-    return merged.unionByName(t_null.withColumn(ACTION, F.lit("kept"))).unionByName(
-        s_null.withColumn(ACTION, F.lit("inserted"))
-    )
+    return project(_joined(target, source, keys, null_safe))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:

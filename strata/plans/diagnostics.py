@@ -135,12 +135,11 @@ def reconcile_raw_staged(raw: dict[str, DataFrame], staged: dict[str, DataFrame]
     whether staged rows equal raw keys."""
     parts = []
     for table, df in raw.items():
-        raw_rows = df.agg(F.count(F.lit(1)).alias("raw_rows"))
-        raw_keys = df.select(*keys[table]).distinct().agg(F.count(F.lit(1)).alias("raw_keys"))
+        per_key = df.groupBy(*keys[table]).agg(F.count(F.lit(1)).alias("n"))
+        raw_counts = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+                                 F.count(F.lit(1)).alias("raw_keys"))
         staged_rows = staged[table].agg(F.count(F.lit(1)).alias("staged_rows"))
-        counts = raw_rows.unionByName(raw_keys, allowMissingColumns=True).unionByName(
-            staged_rows, allowMissingColumns=True
-        )
+        counts = raw_counts.unionByName(staged_rows, allowMissingColumns=True)
         one = counts.agg(
             F.max("raw_rows").alias("raw_rows"), F.max("raw_keys").alias("raw_keys"),
             F.max("staged_rows").alias("staged_rows"),
@@ -168,8 +167,8 @@ def reconcile_curated(staged_movies: DataFrame, staged_ratings: DataFrame, stage
     rated = (
         staged_ratings.where(F.col("movieid").isNotNull() & F.col("rating").isNotNull())
         .select("movieid")
-        .join(staged_movies.select("movieid"), "movieid", "left_semi")
         .distinct()
+        .join(staged_movies.select("movieid"), "movieid", "left_semi")
     )
     return reduce(DataFrame.unionByName, [
         _check("movie_rows", staged_movies.agg(count), movie_ratings.agg(count)),

@@ -65,18 +65,28 @@ def top_rated_min_votes(staged_movies: DataFrame, staged_ratings: DataFrame,
 
 
 def unrated_movies(staged_movies: DataFrame, staged_ratings: DataFrame) -> DataFrame:
-    """Staged movies no non-null rating refers to; a NULL movieid is always listed."""
-    rated = staged_ratings.where(F.col("rating").isNotNull() & F.col("movieid").isNotNull()).select("movieid")
+    """Staged movies no non-null rating refers to; a NULL movieid is always listed.
+
+    Rated movies are reduced to distinct ids (combined map-side) before the
+    anti join, so the join sees one row per movie, not one per rating.
+    """
+    rated = (staged_ratings.where(F.col("rating").isNotNull() & F.col("movieid").isNotNull())
+             .select("movieid").distinct())
     return staged_movies.join(rated, "movieid", "left_anti").select("movieid", "title")
 
 
 def orphan_ratings(staged_movies: DataFrame, staged_ratings: DataFrame) -> DataFrame:
-    """Per movieid rated but absent from the movies: rating rows and distinct users."""
+    """Per movieid rated but absent from the movies: rating rows and distinct users.
+
+    Ratings are aggregated per movie first; only the per-movie rows meet the
+    movie table, so a movie holding a large share of all ratings adds no skew
+    to the join.
+    """
     known = staged_movies.where(F.col("movieid").isNotNull()).select("movieid")
-    orphans = staged_ratings.where(F.col("movieid").isNotNull()).join(known, "movieid", "left_anti")
-    return orphans.groupBy("movieid").agg(
+    per_movie = staged_ratings.where(F.col("movieid").isNotNull()).groupBy("movieid").agg(
         F.count(F.lit(1)).alias("rating_rows"), F.count_distinct("userid").alias("users")
     )
+    return per_movie.join(known, "movieid", "left_anti")
 
 
 def movies_without_links(staged_movies: DataFrame, staged_links: DataFrame) -> DataFrame:
