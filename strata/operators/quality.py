@@ -11,8 +11,8 @@ report carries:
   over non-null rows otherwise; NULL when that denominator is 0;
 * ``success``  no unexpected row (for the column-list check: names equal).
 
-All row-level checks of a table share one aggregate pass over it.  A
-uniqueness check needs one grouping of its column, combined map-side, so a
+All checks of a table share one pass over it: the row-level checks ride on
+the grouping of the first uniqueness check (combined map-side), so a
 value that repeats across a third of the table costs no more than any other.
 The column-list check reads only the schema.
 """
@@ -113,14 +113,18 @@ def _columns_result(df: DataFrame, suite: str, check: Check, order: int) -> Data
     return df.sparkSession.createDataFrame([row], RESULT_SCHEMA).withColumn("__order", F.lit(order))
 
 
-def _row_level_results(df: DataFrame, suite: str, checks: list[tuple[int, Check]]) -> DataFrame:
-    """Not-null and between checks, all from one aggregate pass."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+def _row_level_aggs(checks: list[tuple[int, Check]]) -> list[Column]:
+    aggs = []
     for i, chk in checks:
         aggs.append(F.count_if(col(chk.column).isNull()).alias(f"__missing{i}"))
         if chk.check_type == BETWEEN:
             aggs.append(F.count_if(_outside(chk)).alias(f"__unexpected{i}"))
-    stats = df.agg(*aggs)
+    return aggs
+
+
+def _row_level_rows(suite: str, checks: list[tuple[int, Check]]) -> list[Column]:
+    """Result structs of not-null and between checks from a stats row holding
+    ``__rows``, ``__missing<i>`` and ``__unexpected<i>``."""
     rows = []
     for i, chk in checks:
         element = F.col("__rows")
@@ -134,39 +138,68 @@ def _row_level_results(df: DataFrame, suite: str, checks: list[tuple[int, Check]
                  _percent(unexpected, denominator), F.lit(None)).alias("r"),
             F.lit(i).alias("o"),
         ))
+    return rows
+
+
+def _explode(stats: DataFrame, rows: list[Column]) -> DataFrame:
     return stats.select(F.inline(F.array(*rows))).select("r.*", F.col("o").alias("__order"))
 
 
-def _unique_result(df: DataFrame, suite: str, check: Check, order: int) -> DataFrame:
-    c = check.column
-    counts = df.groupBy(col(c)).agg(F.count(F.lit(1)).alias("__n"))
-    stats = counts.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("element"),
-        F.coalesce(F.sum(F.when(col(c).isNull(), F.col("__n"))), F.lit(0)).alias("missing"),
+def _row_level_results(df: DataFrame, suite: str, checks: list[tuple[int, Check]]) -> DataFrame:
+    """Not-null and between checks, all from one aggregate pass."""
+    stats = df.agg(F.count(F.lit(1)).alias("__rows"), *_row_level_aggs(checks))
+    return _explode(stats, _row_level_rows(suite, checks))
+
+
+def _grouped_results(df: DataFrame, suite: str, unique_check: tuple[int, Check],
+                     row_level: list[tuple[int, Check]]) -> DataFrame:
+    """A uniqueness check, plus any row-level checks riding on the same pass.
+
+    Rows are grouped by the checked column (combined map-side); each group
+    carries its row count and its partial counts for the row-level checks,
+    which sum to the table totals.  One scan of the table serves them all.
+    """
+    order, chk = unique_check
+    c = chk.column
+    per_value = df.groupBy(col(c)).agg(F.count(F.lit(1)).alias("__n"), *_row_level_aggs(row_level))
+    sums = [F.coalesce(F.sum(f"__missing{i}"), F.lit(0)).alias(f"__missing{i}") for i, _ in row_level]
+    sums += [F.coalesce(F.sum(f"__unexpected{i}"), F.lit(0)).alias(f"__unexpected{i}")
+             for i, k in row_level if k.check_type == BETWEEN]
+    stats = per_value.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
+        F.coalesce(F.sum(F.when(col(c).isNull(), F.col("__n"))), F.lit(0)).alias("__key_missing"),
         F.coalesce(F.sum(F.when(col(c).isNotNull() & (F.col("__n") > 1), F.col("__n"))), F.lit(0))
-        .alias("unexpected"),
+        .alias("__key_unexpected"),
+        *sums,
     )
-    u, e, m = F.col("unexpected"), F.col("element"), F.col("missing")
-    return stats.select(
-        _row(suite, check, u == 0, e, m, u, _percent(u, e - m), F.lit(None)).alias("r"),
-        F.lit(order).alias("__order"),
-    ).select("r.*", "__order")
+    u, e, m = F.col("__key_unexpected"), F.col("__rows"), F.col("__key_missing")
+    unique_row = F.struct(_row(suite, chk, u == 0, e, m, u, _percent(u, e - m), F.lit(None)).alias("r"),
+                          F.lit(order).alias("o"))
+    return _explode(stats, [unique_row] + _row_level_rows(suite, row_level))
 
 
 def validate(df: DataFrame, suite: str, checks: list[Check]) -> DataFrame:
-    """One result row per check of ``suite`` on ``df``, in declaration order."""
+    """One result row per check of ``suite`` on ``df``, in declaration order.
+
+    The table is read once per uniqueness check (the first also carries the
+    row-level checks), or once in all when there is none.
+    """
     parts: list[DataFrame] = []
+    uniques: list[tuple[int, Check]] = []
     row_level: list[tuple[int, Check]] = []
     for i, chk in enumerate(checks):
         if chk.check_type == COLUMNS_MATCH:
             parts.append(_columns_result(df, suite, chk, i))
         elif chk.check_type == UNIQUE:
-            parts.append(_unique_result(df, suite, chk, i))
+            uniques.append((i, chk))
         elif chk.check_type in (NOT_NULL, BETWEEN):
             row_level.append((i, chk))
         else:
             raise ValueError(f"unknown check {chk.check_type}")
-    if row_level:
+    if uniques:
+        parts.append(_grouped_results(df, suite, uniques[0], row_level))
+        parts.extend(_grouped_results(df, suite, u, []) for u in uniques[1:])
+    elif row_level:
         parts.append(_row_level_results(df, suite, row_level))
     return reduce(DataFrame.unionByName, parts)
 
