@@ -23,6 +23,7 @@ from strata.operators import quality as q
 from strata.operators.dedup import latest_per_key
 from strata.operators import profile, sketches
 from strata.plans import curated, diagnostics, refresh, reports, suites
+from strata.plans.refresh import concurrently
 from strata.plans.runs import split_latest_load
 from strata.plans.staging import reduce_source, stage_raw_table, stage_table
 from strata.plans.tables import KEYS, SURVIVOR_ORDER, TABLES, raw_path, read_raw
@@ -83,24 +84,26 @@ def dedup_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- curated --------------------------------------------------------------------
 
 def build_curated_tables(spark: SparkSession, tables_dir: str, tables=("movie_ratings", "user_tags")) -> dict[str, str]:
-    """Stage what the curated tables need, then write them; return their locations."""
+    """Stage what the curated tables need, then write them; return their locations.
+
+    The staging writes are independent Spark jobs and are submitted together,
+    as are the two curated writes once staging is done.
+    """
     root = workspace(spark, "refresh")
     needs = {"movie_ratings": ("movies", "ratings"), "user_tags": ("tags",)}
-    staged_paths = {}
-    for table in tables:
-        for source in needs[table]:
-            if source not in staged_paths:
-                staged_paths[source] = stage_raw_table(spark, source, raw_path(tables_dir, source), f"{root}/staged")
+    sources = sorted({s for t in tables for s in needs[t]})
+    staged_paths = concurrently({
+        s: (lambda s=s: stage_raw_table(spark, s, raw_path(tables_dir, s), f"{root}/staged")) for s in sources
+    })
     read = {t: spark.read.parquet(p) for t, p in staged_paths.items()}
-    built = {}
-    if "movie_ratings" in tables:
-        built["movie_ratings"] = curated.write_curated(
+    builders = {
+        "movie_ratings": lambda: curated.write_curated(
             curated.movie_ratings(read["movies"], read["ratings"]), f"{root}/curated/movie_ratings",
-            inputs=(staged_paths["movies"], staged_paths["ratings"]))
-    if "user_tags" in tables:
-        built["user_tags"] = curated.write_curated(
-            curated.user_tags(read["tags"]), f"{root}/curated/user_tags", inputs=(staged_paths["tags"],))
-    return built
+            inputs=(staged_paths["movies"], staged_paths["ratings"])),
+        "user_tags": lambda: curated.write_curated(
+            curated.user_tags(read["tags"]), f"{root}/curated/user_tags", inputs=(staged_paths["tags"],)),
+    }
+    return concurrently({t: builders[t] for t in tables})
 
 
 def build_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

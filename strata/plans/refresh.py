@@ -22,6 +22,16 @@ from strata.plans.staging import stage_raw_table
 from strata.plans.tables import TABLES
 
 
+def concurrently(steps: dict) -> dict:
+    """Run independent steps (each submitting Spark jobs) from a thread pool;
+    return their results by name, re-raising the first failure."""
+    if len(steps) <= 1:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def refresh(spark: SparkSession, raw_locations: dict[str, str], staged_root: str, curated_root: str,
             report_path: str, run_id: str, stage: str = "ingestion",
             raise_on_failure: bool = False) -> DataFrame:
@@ -33,17 +43,18 @@ def refresh(spark: SparkSession, raw_locations: dict[str, str], staged_root: str
     missing = [t for t in TABLES if t not in raw_locations]
     if missing:
         raise ValueError(f"raw locations missing for {missing}")
-    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
-        futures = {t: pool.submit(stage_raw_table, spark, t, raw_locations[t], staged_root) for t in TABLES}
-        staged = {t: f.result() for t, f in futures.items()}
+    staged = concurrently({
+        t: (lambda t=t: stage_raw_table(spark, t, raw_locations[t], staged_root)) for t in TABLES
+    })
 
     read = {t: spark.read.parquet(p) for t, p in staged.items()}
-    movie_ratings_path = curated.write_curated(
-        curated.movie_ratings(read["movies"], read["ratings"]), f"{curated_root}/movie_ratings",
-        inputs=(staged["movies"], staged["ratings"]),
-    )
-    user_tags_path = curated.write_curated(
-        curated.user_tags(read["tags"]), f"{curated_root}/user_tags", inputs=(staged["tags"],)
-    )
-    results = suites.validate_curated(spark.read.parquet(movie_ratings_path), spark.read.parquet(user_tags_path))
+    written = concurrently({
+        "movie_ratings": lambda: curated.write_curated(
+            curated.movie_ratings(read["movies"], read["ratings"]), f"{curated_root}/movie_ratings",
+            inputs=(staged["movies"], staged["ratings"])),
+        "user_tags": lambda: curated.write_curated(
+            curated.user_tags(read["tags"]), f"{curated_root}/user_tags", inputs=(staged["tags"],)),
+    })
+    results = suites.validate_curated(spark.read.parquet(written["movie_ratings"]),
+                                      spark.read.parquet(written["user_tags"]))
     return suites.store_and_verify(results, report_path, stage, run_id, raise_on_failure=raise_on_failure)

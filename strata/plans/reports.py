@@ -7,19 +7,18 @@ meet on one task, never a full sort of the table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up_2
+from strata.operators.relational import labelled_count, top_k, union_all
 from strata.plans.curated import LAYERS_SQL
 
 
 def top_movies(movie_ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k best means with no minimum vote count: NaN first, NULL last,
     ties by movieid.  Columns title, avg_rating, genres."""
-    ranked = movie_ratings.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_last("movieid")).limit(k)
+    ranked = top_k(movie_ratings, [F.desc_nulls_last("avg_rating"), F.asc_nulls_last("movieid")], k)
     return ranked.select("title", "avg_rating", "genres")
 
 
@@ -31,8 +30,7 @@ def tag_user_totals(user_tags: DataFrame) -> DataFrame:
 
 def popular_tags(user_tags: DataFrame, k: int = 20) -> DataFrame:
     """The k tags applied by the most users; ties by tag, NULL last."""
-    totals = tag_user_totals(user_tags)
-    return totals.orderBy(F.desc("total"), F.asc_nulls_last("tag")).limit(k)
+    return top_k(tag_user_totals(user_tags), [F.desc("total"), F.asc_nulls_last("tag")], k)
 
 
 def rating_stats(staged_ratings: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def top_rated_min_votes(staged_movies: DataFrame, staged_ratings: DataFrame,
     stats = rating_stats(staged_ratings).where(F.col("num_ratings") >= min_votes)
     joined = staged_movies.select("movieid", "title").join(stats, "movieid", "inner")
     rounded = joined.select("movieid", "title", "num_ratings", round_half_up_2(F.col("avg_rating")).alias("avg_rating"))
-    ranked = rounded.orderBy(F.desc_nulls_last("avg_rating"), F.asc("movieid")).limit(k)
+    ranked = top_k(rounded, [F.desc_nulls_last("avg_rating"), F.asc("movieid")], k)
     return ranked.select("title", "num_ratings", "avg_rating")
 
 
@@ -98,17 +96,14 @@ def movies_without_links(staged_movies: DataFrame, staged_links: DataFrame) -> D
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each labelled table, ordered by name."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("table_name"), "row_count")
-        for label, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts).orderBy("table_name")
+    parts = [labelled_count(df, label) for label, df in tables.items()]
+    return union_all(parts).orderBy("table_name")
 
 
 def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
     """Up to n actual rows of a table; the first n in ``order`` when one is given."""
     if order:
-        return df.orderBy(*order).limit(n)
+        return top_k(df, [F.col(c) for c in order], n)
     return df.limit(n)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.merge import require_same_columns, upsert
+from strata.operators.relational import parse_keys
 from strata.plans.tables import KEYS, SURVIVOR_ORDER
 from strata.sources import versioned
 
@@ -26,17 +27,18 @@ def reduce_source(source: DataFrame, table: str) -> DataFrame:
     return latest_per_key(source, KEYS[table], SURVIVOR_ORDER[table])
 
 
-def stage_table(spark: SparkSession, source: DataFrame, root: str, keys: list[str], order: list[str],
+def stage_table(spark: SparkSession, source: DataFrame, root: str, keys: str | list[str], order: list[str],
                 inputs: tuple[str, ...] = (), dedup_initial: bool = True,
                 null_safe: bool = False) -> str:
     """Create or merge the staged table at ``root`` from ``source``.
 
-    ``keys`` may be composite.  The source is reduced to the greatest row per
+    ``keys`` may be composite, as a list or a comma-separated string.  The source is reduced to the greatest row per
     key by ``order``; with ``dedup_initial=False`` a first load keeps every
     source row as given.  Column names must match the existing table (order
     may differ), checked before anything is written.  Returns the path of the
     version written.
     """
+    keys = parse_keys(keys)
     reduced = latest_per_key(source, keys, order)
     current = versioned.current_version(spark, root)
     if current is None:

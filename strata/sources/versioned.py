@@ -48,6 +48,16 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
+def read_table(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """The current state of a stored table: a catalog name, a versioned root,
+    or a plain folder."""
+    if "/" not in location and spark.catalog.tableExists(location):
+        return spark.table(location)
+    if current_version(spark, location) is not None:
+        return read_current(spark, location, fmt)
+    return spark.read.format(fmt).load(location)
+
+
 def ensure_unused_root(spark: SparkSession, root: str) -> None:
     """Refuse a first load into a folder that already holds foreign data."""
     if current_version(spark, root) is not None:
