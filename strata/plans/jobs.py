@@ -153,6 +153,16 @@ def movies_without_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.movies_without_links(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "links"))
 
 
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many staged ratings carry each rating value, and their share."""
+    return reports.rating_distribution(staged(spark, tables_dir, "ratings"))
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: rating counts, mean rating and first and last rating time."""
+    return reports.user_activity(staged(spark, tables_dir, "ratings"))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each raw table, labelled by table, sorted by label."""
     return reports.row_counts({t: read_raw(spark, tables_dir, t) for t in ["movies", "ratings", "tags", "links"]})

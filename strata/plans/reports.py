@@ -94,6 +94,30 @@ def movies_without_links(staged_movies: DataFrame, staged_links: DataFrame) -> D
     return movies.join(linked, "movieid", "left_anti").select("movieid", "title")
 
 
+def rating_distribution(staged_ratings: DataFrame) -> DataFrame:
+    """rating, ratings, share: how many staged ratings carry each value (NULL
+    and NaN each one value) and their share of all staged ratings."""
+    counts = staged_ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("ratings"))
+    total = counts.select(F.sum("ratings")).scalar()
+    return counts.select("rating", "ratings", (F.col("ratings") / total).alias("share"))
+
+
+def user_activity(staged_ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows, non-null ratings, their mean (NaN if any is
+    NaN), and the first and last event time."""
+    return (
+        staged_ratings.where(F.col("userid").isNotNull())
+        .groupBy("userid")
+        .agg(
+            F.count(F.lit(1)).alias("rating_rows"),
+            F.count("rating").alias("num_ratings"),
+            F.avg("rating").alias("avg_rating"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+        )
+    )
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each labelled table, ordered by name."""
     parts = [labelled_count(df, label) for label, df in tables.items()]
@@ -170,3 +194,14 @@ SELECT table_name, row_count FROM (
     UNION ALL SELECT 'tags', count(*) FROM raw_tags)
 ORDER BY table_name
 """
+
+RATING_DISTRIBUTION_SQL = LAYERS_SQL + """
+SELECT rating, count(*) AS ratings, count(*) / (SELECT count(*) FROM staged_ratings) AS share
+FROM staged_ratings GROUP BY rating
+"""
+
+USER_ACTIVITY_SQL = LAYERS_SQL + """
+SELECT userid, count(*) AS rating_rows, count(rating) AS num_ratings, avg(rating) AS avg_rating,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM staged_ratings WHERE userid IS NOT NULL GROUP BY userid
+"""
