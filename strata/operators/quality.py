@@ -228,8 +228,12 @@ def label_results(results: DataFrame, stage: str, run_id: str) -> DataFrame:
 
 
 def append_report(labelled: DataFrame, report_path: str) -> None:
-    """Append labelled results to the report table; earlier rows are never touched."""
-    labelled.write.mode("append").parquet(report_path)
+    """Append labelled results to the report table; earlier rows are never touched.
+
+    A run adds one row per check, so it is written as a single file rather
+    than one small file per partition.
+    """
+    labelled.coalesce(1).write.mode("append").parquet(report_path)
 
 
 class QualityError(RuntimeError):

@@ -52,7 +52,7 @@ def publish_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_curated(spark, jobs.build_curated_tables(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected results as SQL (DuckDB dialect).
 TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, "
     f"(SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns "

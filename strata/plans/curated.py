@@ -54,7 +54,7 @@ def write_curated(df: DataFrame, root: str, inputs: tuple[str, ...]) -> str:
     return versioned.write_version(df, root, inputs=inputs)
 
 
-# Reference SQL (DuckDB dialect) for both curated tables, as a WITH clause
+# Expected results as SQL (DuckDB dialect) for both curated tables, as a WITH clause
 # that queries over the layers start from; the staged tables come first.
 LAYERS_SQL = f"""
 WITH staged_movies AS ({STAGED_MOVIES_SQL}),

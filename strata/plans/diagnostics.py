@@ -178,7 +178,7 @@ def reconcile_curated(staged_movies: DataFrame, staged_ratings: DataFrame, stage
     ])
 
 
-# Reference SQL (DuckDB dialect) for the diagnostics.
+# Expected results as SQL (DuckDB dialect) for the diagnostics.
 def _repetition_sql(label: str, table: str, keys: str, content: str) -> str:
     return f"""
 SELECT '{label}' AS table_name,

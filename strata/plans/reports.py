@@ -131,7 +131,7 @@ def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataF
     return df.limit(n)
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the layers' WITH clause.
+# Expected results as SQL (DuckDB dialect) for the reports, over the layers' WITH clause.
 TOP_MOVIES_SQL = LAYERS_SQL + """
 SELECT title, avg_rating, genres FROM movie_ratings
 ORDER BY avg_rating DESC NULLS LAST, movieid ASC NULLS LAST

@@ -18,7 +18,7 @@ def split_latest_load(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return earlier, newest
 
 
-# Reference SQL (DuckDB dialect): the staged table over runs before the latest
+# Expected results as SQL (DuckDB dialect): the staged table over runs before the latest
 # load time (target) and the latest run reduced per key (source).
 RUN_INPUTS_SQL = """
 WITH latest AS (SELECT max(loaded_at) AS l FROM raw_ratings),

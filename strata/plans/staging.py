@@ -58,7 +58,7 @@ def stage_raw_table(spark: SparkSession, table: str, raw_location: str, staged_r
                        SURVIVOR_ORDER[table], inputs=(raw_location,))
 
 
-# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# Expected results as SQL (DuckDB dialect, raw tables registered as views under their
 # names) for the first-run staged tables: the greatest row per key.
 STAGED_MOVIES_SQL = """
 SELECT movieid, title, genres, loaded_at

@@ -91,7 +91,7 @@ def check_raw(targets: list[tuple[str, DataFrame, list[q.Check]]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect) for the checks.
+# Expected results as SQL (DuckDB dialect) for the checks.
 def _check_sql(suite: str, check: str, column: str, table: str, unexpected: str, denominator: str) -> str:
     return f"""
 SELECT '{suite}' AS suite, '{check}' AS check_type, '{column}' AS column_name,
