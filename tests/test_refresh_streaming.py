@@ -77,3 +77,19 @@ def test_stream_user_tags_counts_each_key_once(spark, scratch_dir):
         run_until_done(aggregates.start_user_tag_counts(spark, landing, schema, root, ckpt))
     out = {(r.userid, r.tag): r.tag_count for r in versioned.read_current(spark, root).collect()}
     assert out == {(1, "a"): 3, (None, "b"): 1}
+
+
+def test_stream_movie_means_drop_superseded_versions(spark, scratch_dir):
+    landing, root, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ckpt"))
+    schema = spark.createDataFrame([], RATINGS).schema
+    nan = float("nan")
+    waves = [
+        [(1, 10, 5.0, 100, None), (2, 10, 3.0, 100, None), (1, 20, 4.0, 1, None)],
+        [(1, 10, 1.0, 200, None), (3, 20, nan, 5, None)],
+        [(3, 20, 2.0, 6, None), (1, 10, 2.0, 150, None)],
+    ]
+    for wave in waves:
+        land(spark, landing, wave)
+        run_until_done(aggregates.start_movie_means(spark, landing, schema, root, ckpt, max_files_per_trigger=1))
+    means = {r.movieid: r.avg_rating for r in aggregates.movie_means(spark, root).collect()}
+    assert means == {10: 2.0, 20: 3.0}
