@@ -15,7 +15,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.merge import require_same_columns, upsert
 from strata.operators.relational import parse_keys
 from strata.plans.tables import KEYS, SURVIVOR_ORDER
-from strata.sources import versioned
+from strata.sources import fs, versioned
 
 
 def reduce_source(source: DataFrame, table: str) -> DataFrame:
@@ -39,6 +39,7 @@ def stage_table(spark: SparkSession, source: DataFrame, root: str, keys: str | l
     version written.
     """
     keys = parse_keys(keys)
+    versioned.ensure_distinct_paths(fs.qualified(spark, root), [fs.qualified(spark, p) for p in inputs])
     reduced = latest_per_key(source, keys, order)
     current = versioned.current_version(spark, root)
     if current is None:

@@ -124,3 +124,13 @@ def test_dedup_does_not_depend_on_partitioning(spark):
     b = rows(latest_per_key(df.repartition(13), ["k"], ["t"]))
     c = rows(latest_per_key(df.coalesce(1), ["k"], ["t"]))
     assert a == b == c
+
+
+def test_staging_refuses_to_write_where_it_reads(spark, scratch_dir):
+    raw = f"{scratch_dir}/raw"
+    frame(spark, [(1, "a", 1)]).write.parquet(raw)
+    with pytest.raises(ValueError, match="overlaps"):
+        stage_table(spark, spark.read.parquet(raw), raw, "k", ["timestamp"], inputs=(raw,))
+    with pytest.raises(ValueError, match="overlaps"):
+        stage_table(spark, spark.read.parquet(raw), f"{raw}/staged", "k", ["timestamp"], inputs=(raw,))
+    assert spark.read.parquet(raw).count() == 1
