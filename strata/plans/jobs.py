@@ -229,9 +229,18 @@ def _curated_written(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     return spark.read.parquet(built["movie_ratings"]), spark.read.parquet(built["user_tags"])
 
 
-def validate_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both suites on the curated tables; failures reported, not raised."""
-    return suites.validate_curated(*_curated_written(spark, tables_dir))
+def validate_curated(spark: SparkSession, tables_dir: str, run_id: str = "run_001",
+                     stage: str = "ingestion") -> DataFrame:
+    """Both suites on the freshly built curated tables.
+
+    The seven result rows are appended to the quality report under ``stage``
+    and ``run_id``, then returned from the stored copy; failures are
+    reported, not raised.
+    """
+    results = suites.validate_curated(*_curated_written(spark, tables_dir))
+    report = f"{workspace(spark, 'reports')}/quality"
+    stored = suites.store_and_verify(results, report, stage, run_id)
+    return stored.select(*q.RESULT_COLUMNS)
 
 
 def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +250,7 @@ def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report table after two validation runs, 'run_001' and 'run_002'."""
-    results = validate_curated(spark, tables_dir)
+    results = suites.validate_curated(*_curated_written(spark, tables_dir))
     report = f"{workspace(spark, 'reports')}/quality"
     for run_id in ("run_001", "run_002"):
         suites.store_and_verify(results, report, "ingestion", run_id)
@@ -250,7 +259,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_curated_strict(spark: SparkSession, tables_dir: str, run_id: str = "run_001") -> DataFrame:
     """Store the report, then fail when any check failed."""
-    results = validate_curated(spark, tables_dir)
+    results = suites.validate_curated(*_curated_written(spark, tables_dir))
     report = f"{workspace(spark, 'reports')}/quality"
     return suites.store_and_verify(results, report, "ingestion", run_id, raise_on_failure=True)
 
@@ -320,8 +329,13 @@ def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split raw ratings into passed and quarantined tables in one pass; return
-    the quarantined rows with their reason."""
+    """Split raw ratings into a passed and a quarantined table; return the
+    quarantined rows with their reason.
+
+    One pass writes both: rows go to ``<root>/verdict=passed`` or
+    ``<root>/verdict=quarantined``, each a table of its own that readers load
+    by path, so the raw folder is scanned once however many rows are bad.
+    """
     labelled = diagnostics.label_ratings(read_raw(spark, tables_dir, "ratings"))
     verdict = F.when(F.col(diagnostics.QUARANTINE_REASON).isNull(), "passed").otherwise("quarantined")
     root = workspace(spark, "quarantine")
