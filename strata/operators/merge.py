@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.columns import any_null, col, keys_equal
 
@@ -47,8 +48,12 @@ _SALT = "__null_key_salt"
 SALT_BUCKETS = 4096
 
 
+def _hashable(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+
+
 def _salted(df: DataFrame, keys: list[str]) -> DataFrame:
-    row_hash = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(SALT_BUCKETS))
+    row_hash = F.pmod(F.xxhash64(*[col(c) for c in _hashable(df)]), F.lit(SALT_BUCKETS))
     return df.withColumn(_SALT, F.when(any_null(keys), row_hash).otherwise(F.lit(0)))
 
 

@@ -134,3 +134,11 @@ def test_staging_refuses_to_write_where_it_reads(spark, scratch_dir):
     with pytest.raises(ValueError, match="overlaps"):
         stage_table(spark, spark.read.parquet(raw), f"{raw}/staged", "k", ["timestamp"], inputs=(raw,))
     assert spark.read.parquet(raw).count() == 1
+
+
+def test_null_key_rows_with_map_payload_merge(spark):
+    schema = "k bigint, attrs map<string,string>, timestamp bigint"
+    target = spark.createDataFrame([(None, {"a": "1"}, 1), (1, {"b": "2"}, 1)], schema)
+    source = spark.createDataFrame([(None, {"c": "3"}, 2), (1, {"d": "4"}, 2)], schema)
+    out = sorted((r.k is None, sorted(r.attrs)) for r in upsert(target, source, ["k"]).collect())
+    assert out == [(False, ["d"]), (True, ["a"]), (True, ["c"])]
