@@ -46,7 +46,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     return out.withColumnRenamed("distinct", "distinct_count")
 
 
-def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
     """Per column: exact rows and NULLs, HyperLogLog++ estimate of distinct
     non-null values with relative standard deviation ``rsd``.
 

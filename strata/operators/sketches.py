@@ -2,7 +2,9 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): a
   fixed-size register array per group and task, merged after the shuffle;
-  relative standard deviation ``rsd``;
+  relative standard deviation ``rsd``.  The default 0.02 gives 4,096
+  registers (about 3 KB per group, expected error about 1.6%); halving rsd
+  quadruples the state and, measured here, the cost of updating it;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``):
   rank error at most ``1 / accuracy`` of the group size.
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 
 
-def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float = 0.01,
+def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float = 0.02,
                       alias: str = "estimate") -> DataFrame:
     """Estimated number of distinct non-null ``value`` per group."""
     return df.groupBy(*[col(g) for g in group]).agg(
@@ -27,7 +29,7 @@ def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float =
 
 
 def quantiles(df: DataFrame, group: list[str], value: str, probabilities: dict[str, float],
-              accuracy: int = 10_000) -> DataFrame:
+              accuracy: int = 1_000) -> DataFrame:
     """Approximate quantiles of ``value`` per group; each result is an actual value.
 
     ``probabilities`` maps output column names to probabilities.
@@ -38,7 +40,7 @@ def quantiles(df: DataFrame, group: list[str], value: str, probabilities: dict[s
     return out.select(*[col(g) for g in group], *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def top_by_distinct(df: DataFrame, item: str, member: str, k: int, rsd: float = 0.01,
+def top_by_distinct(df: DataFrame, item: str, member: str, k: int, rsd: float = 0.02,
                     alias: str = "estimate") -> DataFrame:
     """The k items with the most distinct members, estimated; ties by item."""
     counts = distinct_estimate(df, [item], member, rsd, alias)
