@@ -119,3 +119,34 @@ def test_first_load_refuses_foreign_folder(spark, scratch_dir):
     spark.range(1).write.parquet(os.path.join(root, "other"))
     with pytest.raises(FileExistsError):
         versioned.ensure_unused_root(spark, root)
+
+
+DERBY_LISTING = ("SELECT LOWER(t.tablename) AS table_name FROM sys.systables t "
+                 "JOIN sys.sysschemas s ON t.schemaid = s.schemaid "
+                 "WHERE s.schemaname = 'APP' AND t.tabletype = 'T'")
+
+
+def test_land_snapshot_lands_matching_tables(spark, scratch_dir):
+    url = derby_url()
+    jdbc.replace_table(spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "movieId bigint, title string"),
+                       url, "movies", DERBY)
+    jdbc.replace_table(spark.createDataFrame([(1, 2)], "userid bigint, movieid bigint"), url, "ratings", DERBY)
+    jdbc.replace_table(spark.createDataFrame([(1,)], "x bigint"), url, "audit_log", DERBY)
+    when = dt.datetime(2025, 4, 7, 3, 0, 0)
+    root = os.path.join(scratch_dir, "raw")
+    out = landing.land_snapshot(spark, url, DERBY_LISTING, root, when, include="%i%s", properties=DERBY)
+    assert sorted(tuple(r) for r in out.collect()) == [("movies", 3), ("ratings", 1)]
+    movies = spark.read.parquet(os.path.join(root, "public", "movies"))
+    assert movies.columns == ["movieid", "title", "loaded_at"]
+    assert {r.loaded_at for r in movies.collect()} == {when}
+    assert not os.path.exists(os.path.join(root, "public", "audit_log"))
+
+
+def test_failed_landing_leaves_target_untouched(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "raw", "links")
+    spark.range(3).write.parquet(target)
+    failing = spark.range(5).selectExpr("CAST(assert_true(id < 3) AS STRING) AS x")
+    with pytest.raises(Exception):
+        landing.land_parquet(failing, target)
+    assert spark.read.parquet(target).count() == 3
+    assert sorted(os.listdir(os.path.dirname(target))) == ["links"]
