@@ -172,3 +172,10 @@ QUALITY_REPORT_SQL = (LAYERS_SQL + ", results AS (" + "\nUNION ALL\n".join(
     _MOVIE_SUITE_SELECTS + _USER_TAGS_SUITE_SELECTS) + ")\n"
     "SELECT 'ingestion' AS stage, r.run_id, results.* FROM results, "
     "(VALUES ('run_001'), ('run_002')) AS r(run_id)")
+
+CHECK_RAW_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{RAW_NAME[t]}' AS table_name, observed, observed = '{','.join(cols)}' AS success "
+    f"FROM (SELECT string_agg(column_name, ',' ORDER BY ordinal_position) AS observed "
+    f"FROM information_schema.columns WHERE table_name = '{RAW_NAME[t]}')"
+    for t, cols in RAW_COLUMNS.items()
+)
