@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.columns import col
 
@@ -29,11 +30,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     missing = [c for c in keys + order if c not in df.columns]
     if missing:
         raise ValueError(f"unknown columns {missing}")
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    ranked = order + rest
-    best = F.max(F.struct(*[col(c).alias(c) for c in ranked])).alias(_BEST)
-    reduced = df.groupBy(*[col(k) for k in keys]).agg(best)
-    return reduced.select(*[col(c) if c in keys else F.col(_BEST)[c].alias(c) for c in df.columns])
+    maps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)}
+    rest = [c for c in df.columns if c not in keys and c not in order and c not in maps]
+    ranked = F.struct(*[col(c).alias(c) for c in order + rest])
+    aggs = [F.max(ranked).alias(_BEST)]
+    # Maps have no ordering; they travel with the row that wins on the rest.
+    aggs += [F.max_by(col(m), ranked).alias(m) for m in maps]
+    reduced = df.groupBy(*[col(k) for k in keys]).agg(*aggs)
+    return reduced.select(*[
+        col(c) if c in keys or c in maps else F.col(_BEST)[c].alias(c) for c in df.columns
+    ])
 
 
 def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:

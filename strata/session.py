@@ -47,7 +47,8 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def local_session(app: str = "strata", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured the way the jobs expect (AQE on, UTC, no UI)."""
+    """A local session configured the way the jobs expect (AQE on, UTC, no UI,
+    fair scheduling so concurrently submitted jobs share the cores)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -58,5 +59,6 @@ def local_session(app: str = "strata", cores: str = "*", shuffle_partitions: int
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.scheduler.mode", "FAIR")
         .getOrCreate()
     )

@@ -142,3 +142,11 @@ def test_null_key_rows_with_map_payload_merge(spark):
     source = spark.createDataFrame([(None, {"c": "3"}, 2), (1, {"d": "4"}, 2)], schema)
     out = sorted((r.k is None, sorted(r.attrs)) for r in upsert(target, source, ["k"]).collect())
     assert out == [(False, ["d"]), (True, ["a"]), (True, ["c"])]
+
+
+def test_dedup_carries_nested_payloads(spark):
+    schema = "k bigint, t bigint, tags array<string>, attrs map<string,string>, info struct<a:int>"
+    data = [(1, 1, ["x"], {"m": "1"}, (1,)), (1, 2, ["y"], {"m": "2"}, (2,)), (None, 5, None, None, None)]
+    out = {r.k: r for r in latest_per_key(spark.createDataFrame(data, schema), ["k"], ["t"]).collect()}
+    assert out[1].tags == ["y"] and out[1].attrs == {"m": "2"} and out[1].info.a == 2
+    assert out[None].t == 5
