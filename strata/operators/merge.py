@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import any_null, col, keys_equal
+from strata.session import ensure_checkpoint_dir
 
 _IN_TARGET = "__in_target"
 _IN_SOURCE = "__in_source"
@@ -94,6 +95,53 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: boo
     return merge_actions(target, source, keys, null_safe).drop(ACTION)
 
 
+# Row bound up to which a checked source is broadcast instead of shuffling
+# the target; beyond it the full outer join above is used.
+BROADCAST_SOURCE_ROWS = 1_000_000
+
+
+def upsert_small_source(target: DataFrame, source: DataFrame, keys: list[str],
+                        null_safe: bool = False) -> DataFrame:
+    """The same merge as :func:`upsert`, planned for a source of checked,
+    bounded size.
+
+    The source is broadcast, so the target is never shuffled: one map-side
+    left join updates or keeps every target row, and a second map-side pass
+    over the target's key columns alone finds which source keys matched; the
+    rest of the source is inserted.  Call it only after measuring the source
+    (see :func:`upsert_checked`).
+    """
+    require_same_columns(target.columns, source.columns)
+    source = source.select(*[col(c) for c in target.columns])
+    s = F.broadcast(source.withColumn(_IN_SOURCE, F.lit(True))).alias("s")
+    joined = target.alias("t").join(s, keys_equal("t", "s", keys, null_safe), "left")
+    in_s = F.col(f"s.{_IN_SOURCE}").isNotNull()
+    kept_or_updated = joined.select(
+        *[F.when(in_s, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in target.columns]
+    )
+    source_keys = F.broadcast(source.select(*[col(k) for k in keys])).alias("s")
+    matched = (target.select(*[col(k) for k in keys]).alias("t")
+               .join(source_keys, keys_equal("t", "s", keys, null_safe), "left_semi").distinct())
+    inserted = source.alias("s").join(matched.alias("t"), keys_equal("s", "t", keys, null_safe), "left_anti")
+    return kept_or_updated.unionByName(inserted)
+
+
+def upsert_checked(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False,
+                   broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> DataFrame:
+    """Merge, choosing the plan by the measured size of the source.
+
+    The source is checkpointed (written under ``spark.checkpoint.dir``, which
+    also cuts its lineage) and counted; a source of at most ``broadcast_rows``
+    rows is broadcast (:func:`upsert_small_source`), a larger one goes
+    through the shuffled full outer join (:func:`upsert`).
+    """
+    ensure_checkpoint_dir(source.sparkSession)
+    measured = source.checkpoint(eager=True)
+    if measured.count() <= broadcast_rows:
+        return upsert_small_source(target, measured, keys, null_safe)
+    return upsert(target, measured, keys, null_safe)
+
+
 def split_counts(target: DataFrame, source: DataFrame, keys: list[str],
                  null_safe: bool = False) -> DataFrame:
     """One row: how many target rows are kept and updated, and source rows inserted."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.merge import require_same_columns, upsert
+from strata.operators.merge import require_same_columns, upsert_checked
 from strata.operators.relational import parse_keys
 from strata.plans.tables import KEYS, SURVIVOR_ORDER
 from strata.sources import fs, versioned
@@ -48,7 +48,7 @@ def stage_table(spark: SparkSession, source: DataFrame, root: str, keys: str | l
     else:
         target = spark.read.parquet(current)
         require_same_columns(target.columns, source.columns)
-        result = upsert(target, reduced, keys, null_safe=null_safe)
+        result = upsert_checked(target, reduced, keys, null_safe=null_safe)
     return versioned.write_version(result, root, inputs=inputs)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.merge import mark_matches, merge_actions, split_counts, upsert
+from strata.operators.merge import (
+    mark_matches, merge_actions, split_counts, upsert, upsert_checked, upsert_small_source,
+)
 from strata.plans.staging import stage_table
 from strata.sources import versioned
 
@@ -150,3 +152,23 @@ def test_dedup_carries_nested_payloads(spark):
     out = {r.k: r for r in latest_per_key(spark.createDataFrame(data, schema), ["k"], ["t"]).collect()}
     assert out[1].tags == ["y"] and out[1].attrs == {"m": "2"} and out[1].info.a == 2
     assert out[None].t == 5
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_broadcast_plan_equals_shuffled_plan(spark, null_safe):
+    target = frame(spark, [(1, "a", 1), (1, "b", 2), (2, "b", 1), (None, "n", 1), (None, "m", 2)])
+    source = latest_per_key(frame(spark, [(1, "c", 3), (3, "d", 2), (None, "z", 5)]), ["k"], ["timestamp"])
+    shuffled = rows(upsert(target, source, ["k"], null_safe=null_safe))
+    assert rows(upsert_small_source(target, source, ["k"], null_safe=null_safe)) == shuffled
+    assert rows(upsert_checked(target, source, ["k"], null_safe=null_safe)) == shuffled
+    assert rows(upsert_checked(target, source, ["k"], null_safe=null_safe, broadcast_rows=0)) == shuffled
+
+
+def test_broadcast_plan_does_not_shuffle_the_target(spark):
+    target = frame(spark, [(i, "a", 1) for i in range(50)])
+    source = frame(spark, [(3, "b", 2), (99, "c", 2)])
+    merged = upsert_small_source(target, source, ["k"])
+    merged.collect()
+    final = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "LeftOuter, BuildRight" in final and "LeftSemi, BuildRight" in final
+    assert "SortMergeJoin" not in final

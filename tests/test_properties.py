@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.merge import upsert
+from strata.operators.merge import upsert, upsert_small_source
 from strata.plans import curated
 
 SCHEMA = "k bigint, v bigint, t bigint"
@@ -76,3 +76,11 @@ def test_movie_ratings_has_one_row_per_movie(spark, movies, ratings):
     r = spark.createDataFrame([(u, i, v, 1, None) for u, i, v in ratings],
                               "userid bigint, movieid bigint, rating double, timestamp bigint, loaded_at timestamp")
     assert curated.movie_ratings(m, r).count() == len(movies)
+
+
+@SETTINGS
+@given(target=table, source=table)
+def test_broadcast_merge_equals_shuffled_merge(spark, target, source):
+    t = spark.createDataFrame(target, SCHEMA)
+    s = latest_per_key(spark.createDataFrame(source, SCHEMA), ["k"], ["t"])
+    assert rows(upsert_small_source(t, s, ["k"])) == rows(upsert(t, s, ["k"]))
