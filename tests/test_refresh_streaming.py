@@ -93,3 +93,24 @@ def test_stream_movie_means_drop_superseded_versions(spark, scratch_dir):
         run_until_done(aggregates.start_movie_means(spark, landing, schema, root, ckpt, max_files_per_trigger=1))
     means = {r.movieid: r.avg_rating for r in aggregates.movie_means(spark, root).collect()}
     assert means == {10: 2.0, 20: 3.0}
+
+
+def test_keep_greatest_broadcast_and_shuffled_agree(spark):
+    from strata.streaming.staging import keep_greatest
+
+    nan = float("nan")
+    current = spark.createDataFrame(
+        [(1, 10, 3.0, 100, None), (None, 10, 2.0, 100, None), (2, 11, 4.0, 50, None), (5, 5, 1.0, 1, None)],
+        RATINGS)
+    batch = spark.createDataFrame(
+        [(1, 10, 1.0, 90, None), (None, 10, 5.0, 100, None), (2, 11, nan, 50, None), (7, None, 2.0, 3, None),
+         (7, None, 2.5, 3, None)], RATINGS)
+    keys, order = KEYS["ratings"], SURVIVOR_ORDER["ratings"]
+    small = keep_greatest(current, batch, keys, order)
+    large = keep_greatest(current, batch, keys, order, broadcast_rows=0)
+
+    def as_rows(df):
+        return sorted((repr(tuple(r)) for r in df.collect()))
+
+    assert as_rows(small) == as_rows(large)
+    assert small.count() == 5
