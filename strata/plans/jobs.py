@@ -194,7 +194,7 @@ def upsert_ratings_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest run with NULL key parts matching each other."""
     target, source = _run_inputs(spark, tables_dir)
-    merged = merge_ops.upsert(target, source, KEYS["ratings"], null_safe=True)
+    merged = merge_ops.upsert_checked(target, source, KEYS["ratings"], null_safe=True)
     path = versioned.write_version(merged, f"{workspace(spark, 'staged')}/ratings",
                                    inputs=(raw_path(tables_dir, "ratings"),))
     return spark.read.parquet(path)
