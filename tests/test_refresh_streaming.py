@@ -114,3 +114,16 @@ def test_keep_greatest_broadcast_and_shuffled_agree(spark):
 
     assert as_rows(small) == as_rows(large)
     assert small.count() == 5
+
+
+def test_command_line_refresh(spark, scratch_dir):
+    from strata.__main__ import main
+
+    code = main([
+        "refresh", "--raw-root", data_dir("sf0.001"), "--raw-pattern", "{root}/raw_{table}.parquet",
+        "--staged", f"{scratch_dir}/staged", "--curated", f"{scratch_dir}/curated",
+        "--report", f"{scratch_dir}/report", "--run-id", "cli-run",
+    ])
+    assert code == 0
+    report = spark.read.parquet(f"{scratch_dir}/report")
+    assert report.count() == 7 and {r.run_id for r in report.collect()} == {"cli-run"}
