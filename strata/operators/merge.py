@@ -95,9 +95,26 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: boo
     return merge_actions(target, source, keys, null_safe).drop(ACTION)
 
 
-# Row bound up to which a checked source is broadcast instead of shuffling
-# the target; beyond it the full outer join above is used.
+# Bounds up to which a checked source is broadcast instead of shuffling the
+# target; beyond either, the full outer join above is used.
 BROADCAST_SOURCE_ROWS = 1_000_000
+BROADCAST_SOURCE_BYTES = 64 * 1024 * 1024
+
+
+def fits_broadcast(measured: DataFrame, max_rows: int = BROADCAST_SOURCE_ROWS,
+                   max_bytes: int = BROADCAST_SOURCE_BYTES) -> bool:
+    """Whether a checkpointed frame is small enough to broadcast.
+
+    Both its row count and the size estimate Spark keeps for it (the bytes of
+    the plan it was computed from, an upper bound for a reduced source) must
+    be within the bounds, and the session must not have switched broadcast
+    joins off.
+    """
+    threshold = measured.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    if threshold.strip().startswith("-1"):
+        return False
+    estimate = int(str(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= max_bytes and measured.count() <= max_rows
 
 
 def upsert_small_source(target: DataFrame, source: DataFrame, keys: list[str],
@@ -127,17 +144,18 @@ def upsert_small_source(target: DataFrame, source: DataFrame, keys: list[str],
 
 
 def upsert_checked(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False,
-                   broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> DataFrame:
+                   broadcast_rows: int = BROADCAST_SOURCE_ROWS,
+                   broadcast_bytes: int = BROADCAST_SOURCE_BYTES) -> DataFrame:
     """Merge, choosing the plan by the measured size of the source.
 
     The source is checkpointed (written under ``spark.checkpoint.dir``, which
-    also cuts its lineage) and counted; a source of at most ``broadcast_rows``
-    rows is broadcast (:func:`upsert_small_source`), a larger one goes
-    through the shuffled full outer join (:func:`upsert`).
+    also cuts its lineage) and measured; a source within both bounds is
+    broadcast (:func:`upsert_small_source`), a larger one goes through the
+    shuffled full outer join (:func:`upsert`).
     """
     ensure_checkpoint_dir(source.sparkSession)
     measured = source.checkpoint(eager=True)
-    if measured.count() <= broadcast_rows:
+    if fits_broadcast(measured, broadcast_rows, broadcast_bytes):
         return upsert_small_source(target, measured, keys, null_safe)
     return upsert(target, measured, keys, null_safe)
 

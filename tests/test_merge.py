@@ -162,6 +162,7 @@ def test_broadcast_plan_equals_shuffled_plan(spark, null_safe):
     assert rows(upsert_small_source(target, source, ["k"], null_safe=null_safe)) == shuffled
     assert rows(upsert_checked(target, source, ["k"], null_safe=null_safe)) == shuffled
     assert rows(upsert_checked(target, source, ["k"], null_safe=null_safe, broadcast_rows=0)) == shuffled
+    assert rows(upsert_checked(target, source, ["k"], null_safe=null_safe, broadcast_bytes=0)) == shuffled
 
 
 def test_broadcast_plan_does_not_shuffle_the_target(spark):
