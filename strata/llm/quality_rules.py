@@ -30,10 +30,10 @@ MAX_TRUSTED = 20_000
 MIN_MEAN_LOG_RATIO = -0.1
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, its ``words`` and their 64-bit hashes."""
+def with_words(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id``, ``text``, its ``words``, their 64-bit hashes, and the ``carried`` columns."""
     return (
-        docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
+        docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text", *carried)
         .selectExpr("*", f"filter(split(text, '{SPACES}'), w -> w <> '') AS words")
         .selectExpr("*", "transform(words, w -> xxhash64(w)) AS hashes")
     )
@@ -96,13 +96,11 @@ REPEATED_WORDS = """
     END"""
 
 
-def score(
-    docs: DataFrame, ratios: list[float], threshold: float = MIN_MEAN_LOG_RATIO,
-) -> DataFrame:
+def score(docs: DataFrame, ratios: list[float], threshold: float = MIN_MEAN_LOG_RATIO, *carried: str) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``log_ratio`` and ``kept``."""
     weights = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     counted = (
-        with_buckets(with_words(docs), len(ratios))
+        with_buckets(with_words(docs, *carried), len(ratios))
         .withColumn("log_ratio", F.aggregate("grams", F.lit(0.0), lambda s, g: s + weights[g]) / F.greatest(F.size("grams"), F.lit(1)))
         .selectExpr(
             "*",
@@ -114,7 +112,7 @@ def score(
             "CAST(char_length(array_join(words, '')) AS BIGINT) AS word_chars",
             "CAST(regexp_count(text, '[#*$%&|<>]') AS BIGINT) AS n_symbols",
             "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
-            f"{REPEATED_WORDS} AS n_repeat_words", "log_ratio",
+            f"{REPEATED_WORDS} AS n_repeat_words", "log_ratio", *carried,
         )
     )
     return (
@@ -128,6 +126,14 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = MIN_MEAN_LOG_RA
     return score(docs, log_ratios(docs, labels, **fit), threshold)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:
+    """The documents that pass, with all their columns; nothing is joined back."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    scored = score(whole, log_ratios(docs, labels, **fit), MIN_MEAN_LOG_RATIO, "document")
+    # the task number keeps Spark from moving the filter below the word lists, which it would rebuild for every word
+    return scored.withColumn("task", F.spark_partition_id()).where("kept AND task >= 0").select("document.*")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every document of the corpus."""
     return judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
