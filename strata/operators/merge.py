@@ -103,18 +103,17 @@ BROADCAST_SOURCE_BYTES = 64 * 1024 * 1024
 
 def fits_broadcast(measured: DataFrame, max_rows: int = BROADCAST_SOURCE_ROWS,
                    max_bytes: int = BROADCAST_SOURCE_BYTES) -> bool:
-    """Whether a checkpointed frame is small enough to broadcast.
+    """Whether a frame is small enough to broadcast, by its rows and their bytes.
 
-    Both its row count and the size estimate Spark keeps for it (the bytes of
-    the plan it was computed from, an upper bound for a reduced source) must
-    be within the bounds, and the session must not have switched broadcast
-    joins off.
+    Bytes are those of the values written out as text, so neither compression
+    nor the size of the folder that the rows come from misleads.  False where the
+    session has switched broadcast joins off.
     """
     threshold = measured.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")
     if threshold.strip().startswith("-1"):
         return False
-    estimate = int(str(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= max_bytes and measured.count() <= max_rows
+    size = measured.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    return size.rows <= max_rows and (size.bytes or 0) <= max_bytes
 
 
 def upsert_small_source(target: DataFrame, source: DataFrame, keys: list[str],
@@ -148,16 +147,15 @@ def upsert_checked(target: DataFrame, source: DataFrame, keys: list[str], null_s
                    broadcast_bytes: int = BROADCAST_SOURCE_BYTES) -> DataFrame:
     """Merge, choosing the plan by the measured size of the source.
 
-    The source is checkpointed (written under ``spark.checkpoint.dir``, which
-    also cuts its lineage) and measured; a source within both bounds is
-    broadcast (:func:`upsert_small_source`), a larger one goes through the
-    shuffled full outer join (:func:`upsert`).
+    A source within both bounds is checkpointed (written under
+    ``spark.checkpoint.dir``) and broadcast (:func:`upsert_small_source`); a
+    larger one is never written out but goes straight through the shuffled full
+    outer join (:func:`upsert`).
     """
+    if not fits_broadcast(source, broadcast_rows, broadcast_bytes):
+        return upsert(target, source, keys, null_safe)
     ensure_checkpoint_dir(source.sparkSession)
-    measured = source.checkpoint(eager=True)
-    if fits_broadcast(measured, broadcast_rows, broadcast_bytes):
-        return upsert_small_source(target, measured, keys, null_safe)
-    return upsert(target, measured, keys, null_safe)
+    return upsert_small_source(target, source.checkpoint(eager=True), keys, null_safe)
 
 
 def split_counts(target: DataFrame, source: DataFrame, keys: list[str],

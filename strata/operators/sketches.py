@@ -1,10 +1,8 @@
 """Approximate aggregates with stated error, in bounded memory per group.
 
-* distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): a
-  fixed-size register array per group and task, merged after the shuffle;
-  relative standard deviation ``rsd``.  The default 0.02 gives 4,096
-  registers (about 3 KB per group, expected error about 1.6%); halving rsd
-  quadruples the state and, measured here, the cost of updating it;
+* distinct counts use Spark's HLL sketches (``hll_sketch_agg``), which count
+  small groups exactly and larger ones in ``2 ** bits`` registers, merged after
+  the shuffle; 12 bits give a standard error of about 1.6%;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``):
   rank error at most ``1 / accuracy`` of the group size.
 
@@ -20,11 +18,11 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 
 
-def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float = 0.02,
+def distinct_estimate(df: DataFrame, group: list[str], value: str, bits: int = 12,
                       alias: str = "estimate") -> DataFrame:
     """Estimated number of distinct non-null ``value`` per group."""
     return df.groupBy(*[col(g) for g in group]).agg(
-        F.approx_count_distinct(col(value), rsd).cast("double").alias(alias)
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col(value), bits)), F.lit(0)).cast("double").alias(alias)
     )
 
 
@@ -40,10 +38,10 @@ def quantiles(df: DataFrame, group: list[str], value: str, probabilities: dict[s
     return out.select(*[col(g) for g in group], *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def top_by_distinct(df: DataFrame, item: str, member: str, k: int, rsd: float = 0.02,
+def top_by_distinct(df: DataFrame, item: str, member: str, k: int, bits: int = 12,
                     alias: str = "estimate") -> DataFrame:
     """The k items with the most distinct members, estimated; ties by item."""
-    counts = distinct_estimate(df, [item], member, rsd, alias)
+    counts = distinct_estimate(df, [item], member, bits, alias)
     return counts.orderBy(F.desc(alias), F.asc_nulls_last(item)).limit(k)
 
 

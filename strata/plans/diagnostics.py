@@ -28,15 +28,15 @@ def late_arrivals(raw_ratings: DataFrame) -> DataFrame:
     lies before the previous run began, and rows timed after their own load.
 
     The per-run table has one row per run date; it is ordered by a window
-    over that small table and joined back, and Spark's adaptive planner
-    broadcasts it once its measured size is known.
+    over that small table and broadcast, since calendar dates bound its size, so
+    the ratings themselves are never shuffled.
     """
     rows = _with_run_date(raw_ratings).select("run_date", "timestamp", "loaded_at")
     runs = rows.groupBy("run_date").agg(F.min("loaded_at").alias("run_start"))
     previous = runs.select(
         "run_date", F.lag("run_start").over(Window.orderBy("run_date")).alias("previous_start")
     )
-    flagged = rows.join(previous, "run_date")
+    flagged = rows.join(F.broadcast(previous), "run_date")
     late = F.col("timestamp").isNotNull() & epoch_seconds_before(F.col("timestamp"), F.col("previous_start"))
     future = epoch_seconds_after(F.col("timestamp"), F.col("loaded_at"))
     return flagged.groupBy("run_date").agg(

@@ -6,7 +6,7 @@
    versions just written.
 3. Only when both are written, validate them and append the report.
 
-Every table write is a new version committed by Spark's ``_SUCCESS`` marker
+Every table write is a new version committed by a ``_COMMITTED`` marker
 (:mod:`strata.sources.versioned`), so a run stopped at any point leaves each
 table at its previous complete version, and simply running again completes.
 """

@@ -48,15 +48,17 @@ def store_and_verify(results: DataFrame, report_path: str, stage: str, run_id: s
                      raise_on_failure: bool = False) -> DataFrame:
     """Append the labelled results to the report, then optionally fail.
 
-    The rows are computed once and written before any verdict, so a failing
-    run still leaves its full report.  Returns the stored rows read back.
+    The rows, one per check, are computed once and written before any verdict,
+    so a failing run still leaves its full report.  Returns and judges only the
+    rows of this attempt; those of earlier attempts under the same run id stay
+    in the report.
     """
     labelled = q.label_results(results, stage, run_id)
-    q.append_report(labelled, report_path)
-    spark = results.sparkSession
-    stored = spark.read.parquet(report_path).where(F.col("run_id") == run_id)
+    rows = labelled.collect()
+    stored = results.sparkSession.createDataFrame(rows, labelled.schema)
+    q.append_report(stored, report_path)
     if raise_on_failure:
-        failed = stored.where(~F.col("success")).select("suite", "check_type", "column_name").collect()
+        failed = [r for r in rows if not r.success]
         if failed:
             names = ", ".join(f"{r.suite}.{r.check_type}({r.column_name or ''})" for r in failed)
             raise q.QualityError(f"{len(failed)} quality check(s) failed: {names}")

@@ -2,16 +2,16 @@
 
 Plain Parquet cannot change rows in place, and overwriting a folder that the
 same plan reads destroys the input.  A table here is therefore a root folder
-holding complete versions, each in its own sub-folder named ``v<UTC time>-<id>``.
-Spark's file committer writes ``_SUCCESS`` only after every task committed,
-so the current version is the newest folder carrying that marker.  A run that
-stops part-way leaves an unmarked folder that readers ignore: the previous
+holding complete versions, each in its own sub-folder ``v<number>-<tag>``.
+Numbers only grow, whatever the clocks of the writers say.  After Spark has
+written all of a version, an empty ``_COMMITTED`` file is put into it; the
+current version is the one with the highest number that has this file.  A run
+that stops part-way leaves a folder without it that readers ignore: the previous
 version stays current.  Old versions are kept until their owner removes them.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.sources import fs
 
 _PREFIX = "v"
-_MARKER = "_SUCCESS"
+_MARKER = "_COMMITTED"
 
 
-def _version_name(tag: str | None = None) -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{_PREFIX}{stamp}-{tag or uuid.uuid4().hex[:8]}"
+def _next_name(spark: SparkSession, root: str, tag: str | None = None) -> str:
+    """A name whose number is above that of every version, finished or not."""
+    numbers = [int(name[1:].split("-")[0]) for name, is_dir in fs.list_children(spark, root)
+               if is_dir and name.startswith(_PREFIX) and name[1:].split("-")[0].isdigit()]
+    return f"{_PREFIX}{max(numbers, default=0) + 1:012d}-{tag or uuid.uuid4().hex[:8]}"
 
 
 def versions(spark: SparkSession, root: str) -> list[str]:
@@ -88,13 +90,14 @@ def write_version(df: DataFrame, root: str, inputs: tuple[str, ...] = (), fmt: s
     """
     spark = df.sparkSession
     ensure_distinct_paths(fs.qualified(spark, root), [fs.qualified(spark, p) for p in inputs])
-    path = f"{root}/{_version_name(tag)}"
+    path = f"{root}/{_next_name(spark, root, tag)}"
     writer = df.write.mode("errorifexists").format(fmt)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    fs.write_text(spark, f"{path}/{_MARKER}", "")
     return path
 
 
