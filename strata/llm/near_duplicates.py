@@ -34,7 +34,7 @@ WORDS, LEAST_PERCENT = 5, 75
 COORDINATES, ROWS, LEAST_COLLISIONS = 40, 3, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 
 class WordHashes(dict):

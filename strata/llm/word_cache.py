@@ -15,7 +15,7 @@ CHUNK_CHARS = 4_000_000
 
 
 class WordCache:
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 500_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 150_000):
         self.encode_words, self.most = encode_words, most
         self.known: dict[str, bytes] = {}
 
