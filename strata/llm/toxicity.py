@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table, texts
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
-PER_LABEL, LEAST_DOCUMENTS, EPOCHS, RATE, SHRINK = 4000, 4, 150, 0.1, 2e-4
+PER_LABEL, LEAST_DOCUMENTS, EPOCHS, RATE, SHRINK = 2500, 4, 150, 0.1, 2e-4
 
 
 def sentences(text: str) -> list[set[str]]:
@@ -57,15 +57,16 @@ class SentenceModel:
 
 def fit(documents: list[tuple[str, int, float]]) -> SentenceModel:
     """Fits the model to (text, label, weight) by gradient steps on the document likelihood."""
-    split = [sentences(t) for t, _, _ in documents]
     labels, share = np.array([y for _, y, _ in documents], float), np.array([w for *_, w in documents])
     if len(set(labels)) < 2:
         return SentenceModel()
-    seen = Counter(w for s in split for w in set().union(*s))
+    seen = Counter(w for t, _, _ in documents for w in set().union(*sentences(t)))
     place = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_DOCUMENTS))}
+    # split again rather than hold every sentence's words
+    split = [[np.array([place[w] for w in s if w in place], np.int32) for s in sentences(t)] for t, _, _ in documents]
     document = np.repeat(np.arange(len(split)), [len(s) for s in split])
-    rows = [[place[w] for w in s if w in place] for d in split for s in d]
-    sentence, word = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([w for r in rows for w in r], np.int64)
+    rows = [s for d in split for s in d]
+    sentence, word = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows).astype(np.int64)
     share = share / share.sum()
     x = np.zeros(len(place) + 1)
     x[-1] = -6.0
