@@ -39,7 +39,7 @@ def payload_digest(payload: str) -> str:
 
 
 def write_archive(pages: DataFrame, path: str, revisit_bytes: int = 0, date: str = "2025-01-01T00:00:00Z") -> None:
-    """Writes ``pages`` (page_id, url, html) as WARC files in the new folder ``path``."""
+    """Writes ``pages`` (page_id, url, html) as gzipped WARC files in the new folder ``path``."""
     hashed = (
         pages.selectExpr("CAST(page_id AS BIGINT) AS page_id", "url", "coalesce(html, '') AS html")
         .withColumn("digest", F.expr(payload_digest("CAST(html AS BINARY)"))).withColumn("bytes", F.octet_length("html"))
@@ -62,7 +62,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = 0, date: str
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block,
     )
-    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 class WarcFiles(InputPartition):
