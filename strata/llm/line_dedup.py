@@ -12,8 +12,12 @@ A document of which more than ``MOST_SHARE`` is repeated lines is a copy of
 documents rather than a holder of boilerplate; it keeps its lines, for whole
 copies are better judged as documents.
 
-Defined cases: lines shorter than ``LEAST_BYTES`` are never removed; null and
-empty texts have no line to remove; a document id that occurs twice counts as
+Lines shorter than ``LEAST_BYTES`` are compared for equality only, and go if they
+occur in several documents: a short line repeated within one text, such as a
+refrain, belongs to it.
+
+Defined cases: short lines of white space only separate paragraphs and stay; null
+and empty texts have no line to remove; a document id that occurs twice counts as
 one document.
 """
 
@@ -47,6 +51,11 @@ class Lines:
         self.hashes = PartHashes(self.data)
         self.line = self.hashes.of(self.start, self.size)
 
+    def blank(self) -> np.ndarray:
+        """Per line, whether it holds only white space and control characters."""
+        ink = np.append(0, np.cumsum(self.data > 32))
+        return ink[self.start + self.size] == ink[self.start]
+
     def pair_parity(self) -> np.ndarray:
         """Per line, which of 64 classes of adjacent bytes occur an odd number of times.
         One edit changes at most four of them."""
@@ -153,15 +162,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES
     """``doc_id``, ``number`` (from 0) and ``size`` of every line that repeats an earlier one."""
 
     def place(keys: np.ndarray, part: list[str]) -> dict:
-        lines = Lines(part, least)
-        return {"line": lines.line.view(np.int64), "doc_id": keys[lines.text], "number": lines.number.astype(np.int32), "size": lines.size}
+        lines = Lines(part, 1)
+        told = (lines.size >= least) | ~lines.blank()
+        return {"line": lines.line[told].view(np.int64), "doc_id": keys[lines.text[told]], "number": lines.number[told].astype(np.int32), "size": lines.size[told]}
 
     places = per_chunk(docs, place, "line long, doc_id long, number int, size long")
-    firsts = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")), "first-lines")
+    met = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), F.max("size").alias("size"), F.count("*").alias("n"))
+    firsts = stored(met.selectExpr("line", "first", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
     near = near_lines(docs, firsts, edits, least)
     at = lambda side: firsts.select(F.col("line").alias(side), F.col("first").alias(f"first_{side}"))
     late = near.join(at("a"), "a").join(at("b"), "b").selectExpr("IF(first_a < first_b, b, a) AS line").distinct().withColumn("late", F.lit(True))
-    judged = firsts.join(late, "line", "left").where("n > 1 OR late").select("line", "first", "late")
+    judged = firsts.join(late, "line", "left").where("again OR late").select("line", "first", "late")
     return places.join(judged, "line").where("late OR first < struct(doc_id, number)").select("doc_id", "number", "size")
 
 

@@ -125,7 +125,13 @@ def test_repeated_lines(spark, edits):
     lines = [base, base.replace("quick", "quack"), base.replace("lazy", "hazy")[:-1], "short", base, "Another line that is long enough to count here"]
     docs = spark.createDataFrame([(i, f"short\n{x}") for i, x in enumerate(lines)] + [(90, None)], "doc_id long, text string")
     got = {(r.doc_id, r.number) for r in line_dedup.repeated_lines(docs, edits, 20).collect()}
-    assert got == {(1, 1), (4, 1)} | ({(2, 1)} if edits == 2 else set())
+    short = {(i, 0) for i in range(1, 6)} | {(3, 1)}
+    assert got == short | {(1, 1), (4, 1)} | ({(2, 1)} if edits == 2 else set())
+
+
+def test_short_lines_go_if_several_documents_hold_them(spark):
+    docs = spark.createDataFrame([(1, "Refrain\n\nAll rights reserved.\nRefrain"), (2, "All rights reserved.\n\n \nOwn"), (3, " \nOwn words")], "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).select("doc_id", "number").collect()] == [(2, 0)]
 
 
 def test_byte_bpe_equals_the_library(docs, rows):
