@@ -32,7 +32,7 @@ from strata.llm.rolling import PartHashes, mixed
 from strata.llm.tables import read_table, stored, texts
 from strata.llm.word_cache import chunks
 
-EDITS, LEAST_BYTES, MOST_SHARE = 1, 40, 0.5
+EDITS, LEAST_BYTES, MOST_SHARE = 3, 40, 0.5
 
 
 class Lines:

@@ -129,6 +129,13 @@ def test_repeated_lines(spark, edits):
     assert got == short | {(1, 1), (4, 1)} | ({(2, 1)} if edits == 2 else set())
 
 
+def test_lines_with_a_changed_word_date_or_accent_repeat(spark):
+    base = "Posted on 12 May 2019 by the editors of the evening paper"
+    lines = [base, base.replace("by", "to"), base.replace("12", "30"), base.replace("editors", "éditors"), base.replace("12 May", "3 June")]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 2, 3}
+
+
 def test_short_lines_go_if_several_documents_hold_them(spark):
     docs = spark.createDataFrame([(1, "Refrain\n\nAll rights reserved.\nRefrain"), (2, "All rights reserved.\n\n \nOwn"), (3, " \nOwn words")], "doc_id long, text string")
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).select("doc_id", "number").collect()] == [(2, 0)]
