@@ -8,9 +8,9 @@ verified by an edit distance that keeps one machine word per number of edits,
 for a band around the diagonal.  Edits are counted in UTF-8 bytes.
 
 Of equal or nearly equal lines, the first by document id and line number stays.
-A document of which more than ``MOST_SHARE`` is repeated lines is a copy of
-documents rather than a holder of boilerplate; it keeps its lines, for whole
-copies are better judged as documents.
+A document of which more than ``MOST_SHARE`` is repeated lines, most of them from
+one and the same earlier document, is a copy of that document rather than a holder
+of boilerplate; it keeps its lines, for whole copies are better judged as documents.
 
 Lines shorter than ``LEAST_BYTES`` are compared for equality only, and go if they
 occur in several documents: a short line repeated within one text, such as a
@@ -159,7 +159,8 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:
-    """``doc_id``, ``number`` (from 0) and ``size`` of every line that repeats an earlier one."""
+    """``doc_id``, ``number`` (from 0) and ``size`` of every line that repeats an earlier one,
+    and ``source``, the document where it, or else a nearly equal line, came first."""
 
     def place(keys: np.ndarray, part: list[str]) -> dict:
         lines = Lines(part, 1)
@@ -171,19 +172,24 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES
     firsts = stored(met.selectExpr("line", "first", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
     near = near_lines(docs, firsts, edits, least)
     at = lambda side: firsts.select(F.col("line").alias(side), F.col("first").alias(f"first_{side}"))
-    late = near.join(at("a"), "a").join(at("b"), "b").selectExpr("IF(first_a < first_b, b, a) AS line").distinct().withColumn("late", F.lit(True))
-    judged = firsts.join(late, "line", "left").where("again OR late").select("line", "first", "late")
-    return places.join(judged, "line").where("late OR first < struct(doc_id, number)").select("doc_id", "number", "size")
+    late = near.join(at("a"), "a").join(at("b"), "b").selectExpr("IF(first_a < first_b, b, a) AS line", "least(first_a, first_b).doc_id AS near_doc").groupBy("line").agg(F.min("near_doc").alias("near_doc"))
+    judged = firsts.join(late, "line", "left").where("again OR near_doc IS NOT NULL").select("line", "first", "near_doc")
+    repeated = places.join(judged, "line").where("near_doc IS NOT NULL OR first < struct(doc_id, number)")
+    return repeated.selectExpr("doc_id", "number", "size", "IF(first.doc_id < doc_id, first.doc_id, near_doc) AS source")
 
 
 def mark(docs: DataFrame, most_share: float = MOST_SHARE, **rule) -> DataFrame:
     """Per document with repeated lines: their numbers, and whether they are to go."""
-    lines = repeated_lines(docs, **rule).groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("repeated"), F.sum("size").alias("repeated_bytes"))
+    by_source = repeated_lines(docs, **rule).groupBy("doc_id", "source").agg(F.collect_set("number").alias("numbers"), F.sum("size").alias("bytes"))
+    lines = by_source.groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("repeated"), F.sum("bytes").alias("repeated_bytes"),
+        F.max(F.expr("IF(source < doc_id, bytes, 0)")).alias("copied_bytes"),
+    )
     sizes = texts(docs).select("doc_id", F.octet_length("text").alias("n_bytes"), F.size(F.split("text", "\n")).alias("n_lines"))
     return (
         sizes.join(lines, "doc_id", "left")
         .withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>"))).withColumn("repeated_bytes", F.coalesce("repeated_bytes", F.lit(0)))
-        .withColumn("is_copy", F.col("repeated_bytes") > most_share * F.col("n_bytes"))
+        .withColumn("is_copy", (F.col("repeated_bytes") > most_share * F.col("n_bytes")) & (2 * F.coalesce("copied_bytes", F.lit(0)) > F.col("repeated_bytes"))).drop("copied_bytes")
     )
 
 

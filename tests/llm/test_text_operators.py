@@ -136,6 +136,15 @@ def test_lines_with_a_changed_word_date_or_accent_repeat(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 2, 3}
 
 
+def test_only_copies_of_one_document_keep_their_lines(spark):
+    line = lambda i: f"Line {i} " + chr(97 + i) * 50
+    texts = [[0, 1, 2], [3, 4, 5], [6, 7, 8], [0, 3, 6, 9], [0, 1, 2, 10], [11, 11, 11]]
+    docs = spark.createDataFrame([(i, "\n".join(map(line, t))) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.mark(docs).where("is_copy").collect()} == {4}
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated(docs).collect()}
+    assert (got[3], got[4], got[5]) == (line(9), "\n".join(map(line, texts[4])), line(11))
+
+
 def test_short_lines_go_if_several_documents_hold_them(spark):
     docs = spark.createDataFrame([(1, "Refrain\n\nAll rights reserved.\nRefrain"), (2, "All rights reserved.\n\n \nOwn"), (3, " \nOwn words")], "doc_id long, text string")
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).select("doc_id", "number").collect()] == [(2, 0)]
