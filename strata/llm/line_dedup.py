@@ -79,18 +79,29 @@ def segments(size: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]
     return out
 
 
+def span(size: np.ndarray) -> np.ndarray:
+    """How much of a line is cut into segments.  Lines of similar size share a span,
+    so a line is looked up under one or two spans instead of every shorter size."""
+    return np.where(size < 32, size, size - size % 16)
+
+
 def postings(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row of the line, key, own) of every posting; ``own``: under the line's own segments."""
+    """(row of the line, key, own) of every posting; ``own``: under the line's own segments.
+
+    Some segment i is free of edits and has exactly i edits before it, hence at most
+    ``edits - i`` after it; this bounds how far it can be shifted in the longer line.
+    """
     rows, keys, own = [], [], []
     for shorter in range(edits + 1):
-        size = lines.size - shorter
-        for i, (start, length) in enumerate(segments(size, edits + 1)):
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
+        cut = span(lines.size - shorter)
+        new = (cut != span(lines.size - shorter + 1)) | (shorter == 0)
+        for i, (start, length) in enumerate(segments(cut, edits + 1)):
+            for shift in range(-min(i, edits - i), i + 1):
                 at = start + shift
-                fits = np.flatnonzero((at >= 0) & (at + length <= lines.size) & (length > 0))
+                fits = np.flatnonzero(new & (at >= 0) & (at + length <= lines.size) & (length > 0))
                 part = lines.hashes.of(lines.start[fits] + at[fits], length[fits])
                 rows.append(fits)
-                keys.append(mixed(part + (size[fits] * (edits + 1) + i).astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D)))
+                keys.append(mixed(part + (cut[fits] * (edits + 1) + i).astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D)))
                 own.append(np.full(len(fits), shorter == 0 and shift == 0))
     return np.concatenate(rows), np.concatenate(keys), np.concatenate(own)
 
@@ -137,9 +148,12 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
     def post(keys: np.ndarray, part: list[str]) -> dict:
         lines = Lines(part, least)
         rows, key, own = postings(lines, edits)
+        once = np.zeros(len(lines.line), bool)
+        once[np.unique(lines.line, return_index=True)[1]] = True
+        rows, key, own = rows[once[rows]], key[once[rows]], own[once[rows]]
         return {"key": key.view(np.int64), "own": own, "line": lines.line[rows].view(np.int64), "parity": lines.pair_parity()[rows].view(np.int64)}
 
-    posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").distinct()
+    posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").repartition("key").distinct()  # dealt once, for the join as well
     left = posted.where("own").selectExpr("key", "line AS a", "parity AS parity_a")
     right = posted.selectExpr("key", "line AS b", "parity AS parity_b")
     met = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * edits))

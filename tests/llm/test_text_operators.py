@@ -119,6 +119,20 @@ def test_edit_distance_bound():
             assert line_dedup.within(a, b, edits) == (distance(a, b) <= edits)
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_lines_share_a_posting(edits):
+    rng = random.Random(edits)
+    for _ in range(1500):
+        a = "".join(rng.choices("abcd", k=rng.randint(20, 100)))
+        b = list(a)
+        for _ in range(edits):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+        short, long = sorted([a, "".join(b)], key=len)
+        _, keys, own = line_dedup.postings(line_dedup.Lines([short], 1), edits)
+        assert set(keys[own]) & set(line_dedup.postings(line_dedup.Lines([long], 1), edits)[1])
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_repeated_lines(spark, edits):
     base = "The quick brown fox jumps over the lazy dog"
