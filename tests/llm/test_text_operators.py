@@ -209,6 +209,19 @@ def test_licenses(docs, spark):
     assert licenses.scan_documents(docs).count() == 0
 
 
+@pytest.mark.parametrize("name, notice", [
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("MIT", "The parser was written over a long winter and is released under the MIT License, as are its tests and its documentation."),
+    ("BSD-2-Clause", licenses.BSD_START + licenses.BSD_END),
+    *[(name, dict(licenses.catalogue())[name]) for name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")],
+])
+def test_notices_and_texts_within_other_words(name, notice):
+    assert [f[0] for f in licenses.LicenseScanner().scan(f"Some words before it. {notice} And a few words after it.")] == [name]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.link, repeated_passages.remove, line_dedup.mark, licenses.scan_documents,
     lambda d: packing.pack_documents(d, packing.read_tokenizer()), lambda d: bpe.encode_documents(d, bpe.read_vocabulary()),
