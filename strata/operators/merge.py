@@ -144,18 +144,21 @@ def upsert_small_source(target: DataFrame, source: DataFrame, keys: list[str],
 
 def upsert_checked(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False,
                    broadcast_rows: int = BROADCAST_SOURCE_ROWS,
-                   broadcast_bytes: int = BROADCAST_SOURCE_BYTES) -> DataFrame:
+                   broadcast_bytes: int = BROADCAST_SOURCE_BYTES, unreduced: DataFrame | None = None) -> DataFrame:
     """Merge, choosing the plan by the measured size of the source.
 
-    A source within both bounds is checkpointed (written under
-    ``spark.checkpoint.dir``) and broadcast (:func:`upsert_small_source`); a
-    larger one is never written out but goes straight through the shuffled full
-    outer join (:func:`upsert`).
+    ``unreduced`` is the table that ``source`` was reduced from; its rows are counted
+    first, which for a stored table reads no values.  Beyond ``broadcast_rows`` the
+    source goes straight through the shuffled full outer join (:func:`upsert`),
+    computed once.  Otherwise it is checkpointed (under ``spark.checkpoint.dir``),
+    measured there, and broadcast (:func:`upsert_small_source`) if it is within both bounds.
     """
-    if not fits_broadcast(source, broadcast_rows, broadcast_bytes):
+    if (source if unreduced is None else unreduced).count() > broadcast_rows:
         return upsert(target, source, keys, null_safe)
     ensure_checkpoint_dir(source.sparkSession)
-    return upsert_small_source(target, source.checkpoint(eager=True), keys, null_safe)
+    source = source.checkpoint(eager=True)
+    merge = upsert_small_source if fits_broadcast(source, broadcast_rows, broadcast_bytes) else upsert
+    return merge(target, source, keys, null_safe)
 
 
 def split_counts(target: DataFrame, source: DataFrame, keys: list[str],

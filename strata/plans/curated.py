@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date
+from strata.operators.dedup import latest_per_key
 from strata.plans.staging import STAGED_LINKS_SQL, STAGED_MOVIES_SQL, STAGED_RATINGS_SQL, STAGED_TAGS_SQL
 from strata.sources import versioned
 
@@ -46,6 +48,14 @@ def user_tags(staged_tags: DataFrame) -> DataFrame:
     return staged_tags.groupBy("userid", "tag").agg(F.count(F.lit(1)).alias("tag_count"))
 
 
+def movie_states(raw_movies: DataFrame) -> DataFrame:
+    """Each movie's title and genres in every run (UTC load date) that brought it: those
+    of its newest row there."""
+    dated = raw_movies.where("movieid IS NOT NULL").withColumn("run_date", utc_date(F.col("loaded_at")))
+    return latest_per_key(dated, ["movieid", "run_date"], ["loaded_at", "title", "genres"]).select(
+        "movieid", "run_date", "title", "genres")
+
+
 def write_curated(df: DataFrame, root: str, inputs: tuple[str, ...]) -> str:
     """Replace the curated table at ``root`` wholesale with a new version.
 
@@ -72,3 +82,16 @@ user_tags AS (
 """
 MOVIE_RATINGS_SQL = LAYERS_SQL + "SELECT movieid, title, genres, avg_rating FROM movie_ratings"
 USER_TAGS_SQL = LAYERS_SQL + "SELECT userid, tag, tag_count FROM user_tags"
+
+MOVIE_HISTORY_SQL = """
+WITH dated AS (SELECT *, DATE '1970-01-01' + CAST(epoch_us(loaded_at) // 86400000000 AS INTEGER) AS run_date
+               FROM raw_movies WHERE movieid IS NOT NULL),
+states AS (SELECT movieid, run_date, title, genres FROM (SELECT *, row_number() OVER (
+               PARTITION BY movieid, run_date
+               ORDER BY loaded_at DESC, title DESC NULLS LAST, genres DESC NULLS LAST) AS rn FROM dated) WHERE rn = 1),
+begun AS (SELECT * FROM (SELECT *, lag(run_date) OVER w AS before, lag(title) OVER w AS old_title, lag(genres) OVER w AS old_genres
+                         FROM states WINDOW w AS (PARTITION BY movieid ORDER BY run_date))
+          WHERE before IS NULL OR title IS DISTINCT FROM old_title OR genres IS DISTINCT FROM old_genres)
+SELECT movieid, title, genres, run_date AS valid_from, lead(run_date) OVER w AS valid_to, lead(run_date) OVER w IS NULL AS is_current
+FROM begun WINDOW w AS (PARTITION BY movieid ORDER BY run_date)
+"""

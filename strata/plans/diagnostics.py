@@ -129,6 +129,18 @@ def label_ratings(raw_ratings: DataFrame) -> DataFrame:
     return raw_ratings.withColumn(QUARANTINE_REASON, rating_problem())
 
 
+def freshness(stored: dict[str, DataFrame], keys: dict[str, list[str]]) -> DataFrame:
+    """Per stored table: all its rows, its distinct keys (NULL counting as a value) and
+    its newest load time, all from one grouping."""
+    parts = []
+    for table, df in stored.items():
+        per_key = df.groupBy(*keys[table]).agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("newest"))
+        parts.append(per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys"),
+                                 F.max("newest").alias("newest_loaded_at"))
+                     .select(F.lit(table).alias("table_name"), "rows", "keys", "newest_loaded_at"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reconcile_raw_staged(raw: dict[str, DataFrame], staged: dict[str, DataFrame],
                          keys: dict[str, list[str]]) -> DataFrame:
     """Per table: raw rows, distinct raw keys (NULL a value), staged rows, and
@@ -308,6 +320,11 @@ SELECT 'tag_applications', (SELECT count(*) FROM staged_tags),
 """
 
 
+STAGED_FRESHNESS_SQL = LAYERS_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows, count(*) AS keys, max(loaded_at) AS newest_loaded_at FROM staged_{table}"
+    for table in ("movies", "ratings", "tags", "links")
+)
+
 RECONCILE_RAW_STAGED_SQL = _reconcile_raw_staged_sql()
 RECONCILE_CURATED_SQL = _reconcile_curated_sql()
 

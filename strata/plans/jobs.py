@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from strata.operators import merge as merge_ops
 from strata.operators import profile, sketches
 from strata.operators import quality as q
+from strata.operators.changes import extend_periods, periods
 from strata.operators.dedup import latest_per_key
-from strata.plans import curated, diagnostics, refresh, reports, suites
+from strata.plans import curated, diagnostics, insights, recommender, refresh, reports, suites
 from strata.plans.refresh import concurrently
 from strata.plans.runs import split_latest_load
-from strata.plans.staging import reduce_source, stage_raw_table, stage_table
+from strata.plans.staging import reduce_source, stage_by_date, stage_raw_table, stage_table
 from strata.plans.tables import KEYS, SURVIVOR_ORDER, TABLES, raw_path, read_raw
 from strata.session import workspace
 from strata.sources import versioned
@@ -83,13 +84,14 @@ def dedup_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- curated --------------------------------------------------------------------
 
-def build_curated_tables(spark: SparkSession, tables_dir: str, tables=("movie_ratings", "user_tags")) -> dict[str, str]:
+def build_curated_tables(spark: SparkSession, tables_dir: str, tables=("movie_ratings", "user_tags"),
+                         root: str | None = None) -> dict[str, str]:
     """Stage what the curated tables need, then write them; return their locations.
 
     The staging writes are independent Spark jobs and are submitted together,
     as are the two curated writes once staging is done.
     """
-    root = workspace(spark, "refresh")
+    root = root or workspace(spark, "refresh")
     needs = {"movie_ratings": ("movies", "ratings"), "user_tags": ("tags",)}
     sources = sorted({s for t in tables for s in needs[t]})
     staged_paths = concurrently({
@@ -173,6 +175,52 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return reports.preview(read_raw(spark, tables_dir, "movies"), n)
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie's ten most similar movies by shared raters."""
+    return insights.similar_movies(staged(spark, tables_dir, "ratings"))
+
+
+def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated movies for every user, from the neighbours of liked ones.
+
+    The staged ratings are stored first, as both steps read them.
+    """
+    ratings = stage_ratings(spark, tables_dir)
+    return insights.recommend_movies(ratings, insights.similar_movies(ratings))
+
+
+def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating per genre and year."""
+    return insights.genre_trends(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+
+
+def movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie with year, genres, external ids, rating figures and favourite tags."""
+    return insights.movie_catalog(*[staged(spark, tables_dir, t) for t in ("movies", "ratings", "tags", "links")])
+
+
+def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A vector for every user and movie, stored for later predictions."""
+    vectors = recommender.train(staged(spark, tables_dir, "ratings"))
+    return spark.read.parquet(versioned.write_version(vectors, f"{workspace(spark, 'models')}/rating_vectors"))
+
+
+def movie_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title and genre list a movie has had, with the dates between which it held.
+
+    The history of all runs but the latest is stored first and then extended by that
+    run, as a daily job does.
+    """
+    states = curated.movie_states(read_raw(spark, tables_dir, "movies"))
+    latest = states.select(F.max("run_date")).scalar()
+    root, inputs = f"{workspace(spark, 'history')}/movies", (raw_path(tables_dir, "movies"),)
+    keys, values = KEYS["movies"], ["title", "genres"]
+    first = versioned.write_version(periods(states.where(F.col("run_date") < latest), keys, values, "run_date"), root, inputs)
+    newest = states.where(F.col("run_date") == latest)
+    return spark.read.parquet(versioned.write_version(
+        extend_periods(spark.read.parquet(first), newest, keys, values, latest), root, inputs))
+
+
 # --- keyed merge of a later run ---------------------------------------------------
 
 def _run_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -193,8 +241,9 @@ def upsert_ratings_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest run with NULL key parts matching each other."""
-    target, source = _run_inputs(spark, tables_dir)
-    merged = merge_ops.upsert_checked(target, source, KEYS["ratings"], null_safe=True)
+    earlier, newest = split_latest_load(read_raw(spark, tables_dir, "ratings"))
+    merged = merge_ops.upsert_checked(reduce_source(earlier, "ratings"), reduce_source(newest, "ratings"),
+                                      KEYS["ratings"], null_safe=True, unreduced=newest)
     path = versioned.write_version(merged, f"{workspace(spark, 'staged')}/ratings",
                                    inputs=(raw_path(tables_dir, "ratings"),))
     return spark.read.parquet(path)
@@ -345,16 +394,23 @@ def quarantine_bad_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_raw_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows, distinct raw keys and staged rows per table."""
-    raw = _raw_tables(spark, tables_dir)
-    return diagnostics.reconcile_raw_staged(raw, {t: reduce_source(df, t) for t, df in raw.items()}, KEYS)
+    """Raw rows, distinct raw keys and the rows of the staged tables as stored."""
+    stored = _refreshed(spark, tables_dir)
+    return diagnostics.reconcile_raw_staged(_raw_tables(spark, tables_dir), stored, KEYS)
 
 
 def reconcile_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated tables against the staged tables they came from."""
-    movies, ratings, tags = (staged(spark, tables_dir, t) for t in ("movies", "ratings", "tags"))
-    return diagnostics.reconcile_curated(movies, ratings, tags, curated.movie_ratings(movies, ratings),
-                                         curated.user_tags(tags))
+    """The stored curated tables against the stored staged tables they came from."""
+    root = workspace(spark, "refresh")
+    curated_tables = [spark.read.parquet(p) for p in build_curated_tables(spark, tables_dir, root=root).values()]
+    staged_tables = [versioned.read_current(spark, f"{root}/staged/{t}") for t in ("movies", "ratings", "tags")]
+    return diagnostics.reconcile_curated(*staged_tables, *curated_tables)
+
+
+def staged_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct keys and newest load time of each staged table after a refresh."""
+    stored = _refreshed(spark, tables_dir)
+    return diagnostics.freshness({t: stored[t] for t in TABLES}, KEYS)
 
 
 # --- profiles and sketches ------------------------------------------------------
@@ -393,10 +449,7 @@ def approx_popular_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the whole refresh ---------------------------------------------------------
 
-def refresh_layers(spark: SparkSession, tables_dir: str, run_id: str = "run_001") -> DataFrame:
-    """Stage the four raw tables, rebuild both curated tables, validate them and
-    append the report; return this run's report rows."""
-    root = workspace(spark, "layers")
+def _refresh_into(spark: SparkSession, tables_dir: str, root: str, run_id: str) -> DataFrame:
     return refresh.refresh(
         spark,
         {t: raw_path(tables_dir, t) for t in TABLES},
@@ -405,3 +458,31 @@ def refresh_layers(spark: SparkSession, tables_dir: str, run_id: str = "run_001"
         report_path=f"{root}/reports/quality",
         run_id=run_id,
     )
+
+
+def refresh_layers(spark: SparkSession, tables_dir: str, run_id: str = "run_001") -> DataFrame:
+    """Stage the four raw tables, rebuild both curated tables, validate them and
+    append the report; return this run's report rows."""
+    return _refresh_into(spark, tables_dir, workspace(spark, "layers"), run_id)
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, runs: int = 1) -> dict[str, DataFrame]:
+    """The six tables as stored after refreshing a new root ``runs`` times."""
+    root = workspace(spark, "layers")
+    for run in range(1, runs + 1):
+        _refresh_into(spark, tables_dir, root, f"run_{run:03d}")
+    return refresh.stored_tables(spark, f"{root}/staged", f"{root}/curated")
+
+
+def refresh_second_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the staged and curated tables after two refreshes of the same input."""
+    return refresh.all_rows(_refreshed(spark, tables_dir, runs=2))
+
+
+def expire_versions(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
+    """Build staged ratings up day by day, drop all but the newest versions, and
+    describe those still readable."""
+    root = f"{workspace(spark, 'staged')}/ratings"
+    stage_by_date(spark, "ratings", raw_path(tables_dir, "ratings"), root)
+    versioned.expire(spark, root, keep)
+    return versioned.describe_versions(spark, root, "loaded_at")

@@ -7,32 +7,48 @@ Numbers only grow, whatever the clocks of the writers say.  After Spark has
 written all of a version, an empty ``_COMMITTED`` file is put into it; the
 current version is the one with the highest number that has this file.  A run
 that stops part-way leaves a folder without it that readers ignore: the previous
-version stays current.  Old versions are kept until their owner removes them.
+version stays current.
+
+Old versions stay readable until they expire.  :func:`expire` removes those that
+this process wrote itself; it never deletes what another run left, but names those
+folders, so that the table's owner can remove them with the storage's own tools.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources import fs
 
 _PREFIX = "v"
 _MARKER = "_COMMITTED"
+_written: set[str] = set()  # version folders that this process made
+
+
+def version_number(path: str) -> int:
+    """The number in a version folder's name."""
+    return int(path.rstrip("/").rpartition("/")[2][1:].split("-")[0])
+
+
+def _is_version(name: str) -> bool:
+    return name.startswith(_PREFIX) and name[1:].split("-")[0].isdigit()
 
 
 def _next_name(spark: SparkSession, root: str, tag: str | None = None) -> str:
     """A name whose number is above that of every version, finished or not."""
     numbers = [int(name[1:].split("-")[0]) for name, is_dir in fs.list_children(spark, root)
-               if is_dir and name.startswith(_PREFIX) and name[1:].split("-")[0].isdigit()]
+               if is_dir and _is_version(name)]
     return f"{_PREFIX}{max(numbers, default=0) + 1:012d}-{tag or uuid.uuid4().hex[:8]}"
 
 
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of the table at ``root``, oldest first."""
     names = sorted(
-        name for name, is_dir in fs.list_children(spark, root) if is_dir and name.startswith(_PREFIX)
+        name for name, is_dir in fs.list_children(spark, root) if is_dir and _is_version(name)
     )
     return [f"{root}/{n}" for n in names if fs.exists(spark, f"{root}/{n}/{_MARKER}")]
 
@@ -43,6 +59,55 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return found[-1] if found else None
 
 
+def read_version(spark: SparkSession, root: str, number: int, fmt: str = "parquet") -> DataFrame:
+    """An earlier (or the current) state of the table, by its version number."""
+    for path in versions(spark, root):
+        if version_number(path) == number:
+            return spark.read.format(fmt).load(path)
+    raise FileNotFoundError(f"no committed version {number} under {root}")
+
+
+def describe_versions(spark: SparkSession, root: str, time_column: str, fmt: str = "parquet") -> DataFrame:
+    """One row per readable version: ``version``, ``row_count``, the greatest value of
+    the time column as ``newest_<time_column>``, and ``is_current``."""
+    paths = versions(spark, root)
+    if not paths:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return reduce(DataFrame.unionByName, [
+        spark.read.format(fmt).load(p)
+        .agg(F.count(F.lit(1)).alias("row_count"), F.max(time_column).alias(f"newest_{time_column}"))
+        .select(F.lit(version_number(p)).cast("long").alias("version"), "row_count", f"newest_{time_column}",
+                F.lit(p == paths[-1]).alias("is_current"))
+        for p in paths
+    ])
+
+
+def expire(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Remove all but the newest ``keep`` versions, and the folders of unfinished
+    writes, as far as this process wrote them; return the expired folders that stay.
+
+    The current version never expires, nor does an unfinished folder that is newer
+    than it: its writer may still be at work.
+    """
+    if keep < 1:
+        raise ValueError("at least the current version must be kept")
+    committed = versions(spark, root)
+    if not committed:
+        return []
+    current, kept = version_number(committed[-1]), set(committed[-keep:])
+    found = [f"{root}/{name}" for name, is_dir in fs.list_children(spark, root) if is_dir and _is_version(name)]
+    expired = sorted(p for p in found if p not in kept and version_number(p) < current)
+    left = []
+    for path in expired:
+        own = fs.qualified(spark, path)
+        if own in _written:
+            fs.delete(spark, own)
+            _written.discard(own)
+        else:
+            left.append(path)
+    return left
+
+
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     path = current_version(spark, root)
     if path is None:
@@ -91,6 +156,7 @@ def write_version(df: DataFrame, root: str, inputs: tuple[str, ...] = (), fmt: s
     spark = df.sparkSession
     ensure_distinct_paths(fs.qualified(spark, root), [fs.qualified(spark, p) for p in inputs])
     path = f"{root}/{_next_name(spark, root, tag)}"
+    _written.add(fs.qualified(spark, path))
     writer = df.write.mode("errorifexists").format(fmt)
     if compression:
         writer = writer.option("compression", compression)

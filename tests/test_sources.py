@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from strata.sources import csv, jdbc, landing, versioned
 
@@ -62,8 +63,9 @@ def test_csv_typed_scan_quarantines_unparsable(spark, scratch_dir):
         [], "movieid bigint, imdbid string, tmdbid bigint").schema, quarantine_path=quarantine)
     rows = [tuple(r) for r in out.collect()]
     assert rows == [(5, "007", None), (None, "0001", None), (7, None, None), (None, "1", -3)]
-    bad = sorted(r.movieid for r in spark.read.parquet(quarantine).collect())
-    assert bad == [" 5 ", "6x", "99999999999999999999"]
+    bad = sorted(tuple(r) for r in spark.read.parquet(quarantine).collect())
+    assert bad == [('" 5 ","007","NA"', "tmdbId"), ('"6x","0001","123.0"', "movieId,tmdbId"),
+                   ('"99999999999999999999","1","-3"', "movieId")]
 
 
 def test_jdbc_round_trip_and_ranges_cover_every_row(spark):
@@ -150,3 +152,19 @@ def test_failed_landing_leaves_target_untouched(spark, scratch_dir):
         landing.land_parquet(failing, target)
     assert spark.read.parquet(target).count() == 3
     assert sorted(os.listdir(os.path.dirname(target))) == ["links"]
+
+
+def test_rejected_records_are_kept_as_written(spark, scratch_dir):
+    """Invented records whose quoting, line breaks and field counts are all unusual."""
+    bad = ['"12x",""a"",3', '"13y","say ""hi"", ok","4"', '7,"two\nlines\r\nand, more",NA', '  x  , 0001 ,', '8a,b,1,2', '9a,b,1,2,3,"f"', "1b,only"]
+    good = [' 5 ,"x\ny",+6', '"","",""', "6,,"]
+    with open(os.path.join(scratch_dir, "odd.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(["movieId,imdbId,tmdbId", *bad, *good]) + "\n")
+    schema = T.StructType.fromDDL("movieid bigint, imdbid string, tmdbid bigint")
+    found = {r.record_text: r.bad_columns for r in csv.rejected_records(spark, scratch_dir, schema, multiline=True).collect()}
+    bad[5] = "9a,b,1,2,3,f"  # three fields too many: written out anew
+    assert set(found) == set(bad)
+    assert found['7,"two\nlines\r\nand, more",NA'] == "tmdbId" and found["  x  , 0001 ,"] == "movieId"
+    out = csv.read_csv_typed(spark, os.path.join(scratch_dir, "odd.csv"), schema, os.path.join(scratch_dir, "quarantine"), multiline=True)
+    assert out.where("movieid = 5").first() == (5, "x\ny", 6) and out.count() == len(bad) + len(good)
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == len(bad)
