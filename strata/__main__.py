@@ -28,7 +28,7 @@ from strata.sources import versioned
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     raw = {t: args.raw_pattern.format(root=args.raw_root.rstrip("/"), table=t) for t in TABLES}
     rows = refresh.refresh(spark, raw, args.staged, args.curated, args.report, args.run_id, stage=args.stage,
-                           raise_on_failure=args.strict, database=args.database)
+                           raise_on_failure=args.strict, database=args.database, fmt=args.format)
     rows.show(truncate=False)
 
 
@@ -75,10 +75,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--strict", action="store_true", help="fail when any quality check fails")
         return added
 
-    run = judged(command("refresh", _refresh, "stage, curate, validate, report and register",
-                         "--raw-root", "--staged", "--curated", "--report", "--run-id"))
+    run = stored(judged(command("refresh", _refresh, "stage, curate, validate, report and register",
+                                "--raw-root", "--staged", "--curated", "--report", "--run-id")))
     run.add_argument("--raw-pattern", default="{root}/public/{table}")
-    run.add_argument("--database", help="catalog database in which SQL finds the curated tables")
     for table in TABLES:
         stage = stored(command(f"stage-{table}", _stage, f"create or merge the staged {table}", "--source", "--root"))
         stage.add_argument("--keys", help="key columns, separated by commas")

@@ -163,13 +163,17 @@ def upsert_checked(target: DataFrame, source: DataFrame, keys: list[str], null_s
 
 def split_counts(target: DataFrame, source: DataFrame, keys: list[str],
                  null_safe: bool = False) -> DataFrame:
-    """One row: how many target rows are kept and updated, and source rows inserted."""
-    actions = merge_actions(target, source, keys, null_safe).select(ACTION)
-    return actions.agg(
-        F.count_if(F.col(ACTION) == "kept").alias("kept"),
-        F.count_if(F.col(ACTION) == "updated").alias("updated"),
-        F.count_if(F.col(ACTION) == "inserted").alias("inserted"),
-    )
+    """One row: how many target rows are kept and updated, and source rows inserted.
+
+    Only keys matter, so both sides are counted per key in one aggregate; a key with a
+    NULL part meets no other unless ``null_safe``.
+    """
+    sides = [df.select(*[col(k) for k in keys], F.lit(t).alias("__t"), F.lit(1 - t).alias("__s")) for df, t in ((target, 1), (source, 0))]
+    per_key = sides[0].unionByName(sides[1]).groupBy(*[col(k) for k in keys]).agg(F.sum("__t").alias("__t"), F.sum("__s").alias("__s"))
+    meets = (F.col("__t") > 0) & (F.col("__s") > 0) & (F.lit(True) if null_safe else ~any_null(keys))
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0))
+    return per_key.agg(total(F.when(~meets, F.col("__t"))).alias("kept"), total(F.when(meets, F.col("__t"))).alias("updated"),
+                       total(F.when(~meets, F.col("__s"))).alias("inserted"))
 
 
 def mark_matches(source: DataFrame, target: DataFrame, keys: list[str],

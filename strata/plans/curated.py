@@ -56,12 +56,12 @@ def movie_states(raw_movies: DataFrame) -> DataFrame:
         "movieid", "run_date", "title", "genres")
 
 
-def write_curated(df: DataFrame, root: str, inputs: tuple[str, ...]) -> str:
+def write_curated(df: DataFrame, root: str, inputs: tuple[str, ...], fmt: str = "parquet") -> str:
     """Replace the curated table at ``root`` wholesale with a new version.
 
     Refuses a root that overlaps any input location.
     """
-    return versioned.write_version(df, root, inputs=inputs)
+    return versioned.write_version(df, root, inputs=inputs, fmt=fmt)
 
 
 # Expected results as SQL (DuckDB dialect) for both curated tables, as a WITH clause

@@ -49,19 +49,14 @@ def late_arrivals(raw_ratings: DataFrame) -> DataFrame:
 def load_run_summary(raw_ratings: DataFrame, keys: list[str]) -> DataFrame:
     """Per run: rows, distinct keys, keys new in this run and keys seen before.
 
-    One grouping by (key, run) feeds both the per-run key counts and each
-    key's first run; NULL key parts count as values.
+    Rows are counted per key and run first, so a frequent key is one row per run when
+    its first run is looked for; NULL key parts count as values.
     """
     key_runs = _with_run_date(raw_ratings).groupBy(*keys, "run_date").agg(F.count(F.lit(1)).alias("n"))
-    per_run = key_runs.groupBy("run_date").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys"))
-    first = key_runs.groupBy(*keys).agg(F.min("run_date").alias("run_date"))
-    new = first.groupBy("run_date").agg(F.count(F.lit(1)).alias("new_keys"))
-    joined = per_run.join(new, "run_date", "left")
-    new_keys = F.coalesce(F.col("new_keys"), F.lit(0))
-    return joined.select(
-        "run_date", F.col("rows").cast("bigint").alias("rows"), "keys",
-        new_keys.cast("bigint").alias("new_keys"), (F.col("keys") - new_keys).cast("bigint").alias("seen_keys"),
-    )
+    first = F.min("run_date").over(Window.partitionBy(*keys))
+    runs = key_runs.withColumn("is_new", F.col("run_date") == first).groupBy("run_date").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys"), F.count_if("is_new").alias("new_keys"))
+    return runs.select("run_date", "rows", "keys", "new_keys", (F.col("keys") - F.col("new_keys")).alias("seen_keys"))
 
 
 def rating_revisions(raw_ratings: DataFrame) -> DataFrame:

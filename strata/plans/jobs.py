@@ -39,8 +39,15 @@ def staged(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return reduce_source(read_raw(spark, tables_dir, table), table)
 
 
+def staged_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-run staged ratings without their load time, which is then not read either:
+    it only decides between rows of equal time and rating."""
+    raw = read_raw(spark, tables_dir, "ratings").drop("loaded_at")
+    return latest_per_key(raw, KEYS["ratings"], ["timestamp", "rating"])
+
+
 def movie_ratings_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curated.movie_ratings(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return curated.movie_ratings(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def user_tags_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,22 +139,22 @@ def popular_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_rated_min_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best movies with at least fifty ratings, on the rounded mean."""
-    return reports.top_rated_min_votes(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return reports.top_rated_min_votes(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, rating count and unrounded mean of every rated movie."""
-    return reports.movie_rating_stats(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return reports.movie_rating_stats(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged movies without any non-null rating."""
-    return reports.unrated_movies(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return reports.unrated_movies(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated movieids absent from the movies table."""
-    return reports.orphan_ratings(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return reports.orphan_ratings(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def movies_without_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,12 +164,12 @@ def movies_without_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many staged ratings carry each rating value, and their share."""
-    return reports.rating_distribution(staged(spark, tables_dir, "ratings"))
+    return reports.rating_distribution(staged_values(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: rating counts, mean rating and first and last rating time."""
-    return reports.user_activity(staged(spark, tables_dir, "ratings"))
+    return reports.user_activity(staged_values(spark, tables_dir))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +184,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie's ten most similar movies by shared raters."""
-    return insights.similar_movies(staged(spark, tables_dir, "ratings"))
+    return insights.similar_movies(staged_values(spark, tables_dir))
 
 
 def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,17 +198,18 @@ def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, raters and mean rating per genre and year."""
-    return insights.genre_trends(staged(spark, tables_dir, "movies"), staged(spark, tables_dir, "ratings"))
+    return insights.genre_trends(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir))
 
 
 def movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie with year, genres, external ids, rating figures and favourite tags."""
-    return insights.movie_catalog(*[staged(spark, tables_dir, t) for t in ("movies", "ratings", "tags", "links")])
+    return insights.movie_catalog(staged(spark, tables_dir, "movies"), staged_values(spark, tables_dir),
+                                  staged(spark, tables_dir, "tags"), staged(spark, tables_dir, "links"))
 
 
 def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A vector for every user and movie, stored for later predictions."""
-    vectors = recommender.train(staged(spark, tables_dir, "ratings"))
+    vectors = recommender.train(staged_values(spark, tables_dir))
     return spark.read.parquet(versioned.write_version(vectors, f"{workspace(spark, 'models')}/rating_vectors"))
 
 
@@ -435,7 +443,7 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th-percentile rating of each movie's staged ratings."""
-    ratings = staged(spark, tables_dir, "ratings").where(
+    ratings = staged_values(spark, tables_dir).where(
         F.col("movieid").isNotNull() & sketches.not_nan(F.col("rating"))
     )
     return sketches.quantiles(ratings, ["movieid"], "rating", {"median_rating": 0.5, "p90_rating": 0.9})

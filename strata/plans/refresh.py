@@ -42,41 +42,40 @@ def concurrently(steps: dict) -> dict:
 
 def refresh(spark: SparkSession, raw_locations: dict[str, str], staged_root: str, curated_root: str,
             report_path: str, run_id: str, stage: str = "ingestion",
-            raise_on_failure: bool = False, database: str | None = None) -> DataFrame:
+            raise_on_failure: bool = False, database: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Run the refresh; return the stored report rows of this run.
 
     ``raw_locations`` maps each of movies, ratings, tags and links to its raw
     folder.  The staged, curated and report locations are roots this job owns.
     With ``database``, SQL finds the curated tables there as ``movie_ratings`` and
-    ``user_tags``.
+    ``user_tags``.  ``fmt`` is the storage format of the staged and curated tables.
     """
     missing = [t for t in TABLES if t not in raw_locations]
     if missing:
         raise ValueError(f"raw locations missing for {missing}")
     staged = concurrently({
-        t: (lambda t=t: stage_raw_table(spark, t, raw_locations[t], staged_root)) for t in TABLES
+        t: (lambda t=t: stage_raw_table(spark, t, raw_locations[t], staged_root, fmt)) for t in TABLES
     })
 
-    read = {t: spark.read.parquet(p) for t, p in staged.items()}
+    read = {t: spark.read.format(fmt).load(p) for t, p in staged.items()}
     written = concurrently({
         "movie_ratings": lambda: curated.write_curated(
             curated.movie_ratings(read["movies"], read["ratings"]), f"{curated_root}/movie_ratings",
-            inputs=(staged["movies"], staged["ratings"])),
+            inputs=(staged["movies"], staged["ratings"]), fmt=fmt),
         "user_tags": lambda: curated.write_curated(
-            curated.user_tags(read["tags"]), f"{curated_root}/user_tags", inputs=(staged["tags"],)),
+            curated.user_tags(read["tags"]), f"{curated_root}/user_tags", inputs=(staged["tags"],), fmt=fmt),
     })
-    results = suites.validate_curated(spark.read.parquet(written["movie_ratings"]),
-                                      spark.read.parquet(written["user_tags"]))
+    results = suites.validate_curated(*[spark.read.format(fmt).load(written[t]) for t in ("movie_ratings", "user_tags")])
     report = suites.store_and_verify(results, report_path, stage, run_id, raise_on_failure=raise_on_failure)
     if database is not None:
-        cat.move_names(spark, {f"{database}.{name}": path for name, path in written.items()})
+        cat.move_names(spark, {f"{database}.{name}": path for name, path in written.items()}, fmt)
     return report
 
 
-def stored_tables(spark: SparkSession, staged_root: str, curated_root: str) -> dict[str, DataFrame]:
+def stored_tables(spark: SparkSession, staged_root: str, curated_root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four staged and both curated tables as they are stored now, by name."""
     roots = {t: f"{staged_root}/{t}" for t in TABLES} | {t: f"{curated_root}/{t}" for t in CURATED_COLUMNS}
-    return {t: versioned.read_current(spark, root) for t, root in roots.items()}
+    return {t: versioned.read_current(spark, root, fmt) for t, root in roots.items()}
 
 
 ROW_COLUMNS = ["table_name", "userid", "movieid", "tag", "title", "genres", "rating", "timestamp", "imdbid", "tmdbid",

@@ -7,7 +7,7 @@ meet on one task, never a full sort of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up_2
@@ -98,7 +98,7 @@ def rating_distribution(staged_ratings: DataFrame) -> DataFrame:
     """rating, ratings, share: how many staged ratings carry each value (NULL
     and NaN each one value) and their share of all staged ratings."""
     counts = staged_ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("ratings"))
-    total = counts.select(F.sum("ratings")).scalar()
+    total = F.sum("ratings").over(Window.partitionBy())  # of one row per rating value
     return counts.select("rating", "ratings", (F.col("ratings") / total).alias("share"))
 
 

@@ -55,11 +55,11 @@ def stage_table(spark: SparkSession, source: DataFrame, root: str, keys: str | l
     return versioned.write_version(result, root, inputs=inputs, fmt=fmt)
 
 
-def stage_raw_table(spark: SparkSession, table: str, raw_location: str, staged_root: str) -> str:
-    """Stage one of the four rating tables from its whole raw folder."""
+def stage_raw_table(spark: SparkSession, table: str, raw_location: str, staged_root: str, fmt: str = "parquet") -> str:
+    """Stage one of the four rating tables from its whole raw folder, stored as ``fmt``."""
     source = spark.read.parquet(raw_location)
     return stage_table(spark, source, f"{staged_root.rstrip('/')}/{table}", KEYS[table],
-                       SURVIVOR_ORDER[table], inputs=(raw_location,))
+                       SURVIVOR_ORDER[table], inputs=(raw_location,), fmt=fmt)
 
 
 def stage_by_date(spark: SparkSession, table: str, raw_location: str, root: str) -> int:

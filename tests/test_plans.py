@@ -16,8 +16,7 @@ def test_top_movies_prunes_columns_and_takes_top_k(spark):
     assert "TakeOrderedAndProject" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "EvalPython" not in text
-    assert "ReadSchema: struct<movieid:bigint,rating:double,timestamp:bigint>" in text \
-        or "ReadSchema: struct<userid:bigint,movieid:bigint,rating:double,timestamp:bigint" in text
+    assert "ReadSchema: struct<userid:bigint,movieid:bigint,rating:double,timestamp:bigint>" in text  # no load time
 
 
 def test_popular_tags_reads_only_needed_columns(spark):
@@ -36,9 +35,5 @@ def test_no_python_in_curated_and_checks(spark):
         assert "EvalPython" not in text and "CartesianProduct" not in text, job.__name__
 
 
-def test_aggregation_is_partial_before_shuffle(spark):
-    text = plan_of(jobs.stage_ratings(spark, data_dir("sf0.001")).sparkSession.read.parquet(
-        data_dir("sf0.001") + "/raw_ratings.parquet").groupBy("movieid").count())
-    assert "partial_count" in text
-    dedup = plan_of(jobs.staged(spark, data_dir("sf0.001"), "ratings"))
-    assert "partial_max" in dedup
+def test_survivors_are_chosen_before_the_shuffle(spark):
+    assert "partial_max" in plan_of(jobs.staged(spark, data_dir("sf0.001"), "ratings"))

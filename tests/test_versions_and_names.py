@@ -52,7 +52,7 @@ def test_unfinished_write_of_this_process_goes_once_a_newer_version_stands(spark
 
 def test_names_show_the_last_good_refresh(spark, scratch_dir, database):
     run = lambda n, **more: refresh.refresh(spark, raw(), f"{scratch_dir}/staged", f"{scratch_dir}/curated", f"{scratch_dir}/report",
-                                            f"run_{n}", database=database, **more)
+                                            f"run_{n}", database=database, fmt="orc", **more)
     count = lambda: spark.sql(f"SELECT count(*) FROM {database}.user_tags").first()[0]
     run(1)
     first, where = count(), cat.location_of(spark, f"{database}.user_tags")
@@ -61,7 +61,7 @@ def test_names_show_the_last_good_refresh(spark, scratch_dir, database):
     assert cat.location_of(spark, f"{database}.user_tags") == where and count() == first
     run(3)
     assert cat.location_of(spark, f"{database}.user_tags") != where
-    assert count() == versioned.read_current(spark, f"{scratch_dir}/curated/user_tags").count()
+    assert count() == versioned.read_current(spark, f"{scratch_dir}/curated/user_tags", "orc").count()
 
 
 def test_names_move_together_and_show_the_columns_stored(spark, scratch_dir, database):
