@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.tables import read_table, texts
+from strata.llm.tables import read_table, stored, texts
 from strata.session import ensure_checkpoint_dir
 
 WORDS, LEAST_PERCENT = 5, 75
@@ -119,6 +119,25 @@ def candidates(posted: DataFrame) -> DataFrame:
     return posted.join(spokesman, ["coordinate", "value"]).where("a <> doc_id").selectExpr("least(a, doc_id) AS a", "greatest(a, doc_id) AS b").distinct()
 
 
+def shared_abroad(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id``, its set's ``size``, and how many of its shingles some document of
+    another component holds too, all among ``members`` (doc_id, component)."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                found = [shingles(t.as_py()) for t in part.column("text")]
+                of = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(of)), part.column("component").take(pa.array(of)), pa.array(np.concatenate(found).view(np.int64))],
+                    ["doc_id", "component", "shingle"])
+
+    held = stored(texts(docs).join(members, "doc_id").mapInArrow(run, "doc_id long, component long, shingle long"), "open-shingles")
+    abroad = held.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle", F.lit(1).alias("abroad"))
+    return held.join(abroad, "shingle", "left").groupBy("doc_id").agg(F.count("*").alias("size"), F.count("abroad").alias("shared"))
+
+
 def link(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -134,10 +153,15 @@ def link(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     labelled = posted.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("coordinate", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("coordinate", "value")
     open_lists = labelled.join(mixed, ["coordinate", "value"])
-    other = open_lists.selectExpr("coordinate", "value", "doc_id AS b", "component AS component_b")
+    often = open_lists.groupBy("doc_id", "component").count().where(F.col("count") >= LEAST_COLLISIONS).select("doc_id", "component")
+    able = shared_abroad(docs, stored(often, "open-documents")).where(100 * F.col("shared") >= percent * F.col("size"))
+    open_lists = stored(open_lists.join(able, "doc_id"), "open-lists")
+    other = open_lists.selectExpr("coordinate", "value", "doc_id AS b", "component AS component_b", "size AS size_b", "shared AS shared_b")
     met = (
         open_lists.withColumnRenamed("doc_id", "a").join(other, ["coordinate", "value"])
-        .where("a < b AND component <> component_b").groupBy("a", "b").count().where(F.col("count") >= LEAST_COLLISIONS).select("a", "b")
+        .where("a < b AND component <> component_b")
+        .where(f"{100 + percent} * least(shared, shared_b) >= {percent} * (size + size_b)")  # what they can share at most
+        .groupBy("a", "b").count().where(F.col("count") >= LEAST_COLLISIONS).select("a", "b")
     )
     rest = confirm(met.join(near, ["a", "b"], "left_anti"), docs, percent).checkpoint()
     if not rest.isEmpty():
