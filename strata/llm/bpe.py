@@ -23,12 +23,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, pre_tokenizers
 
 from strata.llm.tables import read_table, texts
 from strata.llm.word_cache import WordCache, chunks
 
 #: How byte-level vocabularies split text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = regex.compile(SPLIT)
+LONG_PIECE = 512
 BLANK_AFTER_SPACE = regex.compile(r" \s")
 NONE = np.iinfo(np.int64).max
 
@@ -41,11 +44,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@functools.lru_cache(maxsize=1)
+def newer_characters() -> str:
+    """Ranges of the letters and digits, as a pattern writes them, that are too new for the
+    tokenizers library: it knows fewer than the ``regex`` package and splits them off as symbols."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    kept = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]+"), "removed").pre_tokenize_str(every)
+    found = (m for part, _ in kept for m in regex.findall(r"[\p{L}\p{N}]+", part))
+    return "".join(f"\\U{ord(run[0]):08X}-\\U{ord(run[-1]):08X}" for whole in found for run in unbroken(whole))
+
+
+def unbroken(characters: str) -> list[str]:
+    """Cuts ascending characters where code points are left out."""
+    cuts = [i for i in range(1, len(characters)) if ord(characters[i]) != ord(characters[i - 1]) + 1]
+    return [characters[a:b] for a, b in zip([0, *cuts], [*cuts, len(characters)])]
+
+
 class ByteBpe:
     """A vocabulary with its merges, and a bounded cache of encoded words."""
 
-    def __init__(self, vocabulary: str):
-        """``vocabulary``: the JSON text of a tokenizer file."""
+    def __init__(self, vocabulary: str, newer: str):
+        """``vocabulary``: the JSON text of a tokenizer file; ``newer``: see :func:`newer_characters`."""
+        self.newer = regex.compile(f"[{newer}]") if newer else None
+        exact = SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[^\s[[\p{{L}}\p{{N}}]--[{newer}]]]")
+        exact = exact.replace(r" ?\p{L}+", rf" ?[\p{{L}}--[{newer}]]+").replace(r" ?\p{N}+", rf" ?[\p{{N}}--[{newer}]]+")
+        self.exact_pieces = regex.compile(exact, regex.V1) if newer else PIECES
         spec = json.loads(vocabulary)
         vocab, letters = spec["model"]["vocab"], byte_letters()
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -77,10 +100,10 @@ class ByteBpe:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
         raw = [p.encode() for p in pieces]
         lengths = np.array([len(r) for r in raw], np.int64)
-        out: list[bytes] = [b""] * len(raw)
+        out = [self.merge_long(r) if len(r) > LONG_PIECE else b"" for r in raw]
         widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
-        for width in np.unique(widths):
-            mine = np.flatnonzero(widths == width)
+        for width in np.unique(widths[lengths <= LONG_PIECE]):
+            mine = np.flatnonzero((widths == width) & (lengths <= LONG_PIECE))
             step = max(1, 4_000_000 // int(width))
             for part in (mine[i : i + step] for i in range(0, len(mine), step)):
                 for i, ids in zip(part, self.merge_rows([raw[i] for i in part], lengths[part], int(width))):
@@ -119,6 +142,53 @@ class ByteBpe:
         flat, ends = ids[:, :width][kept].astype("<u4").tobytes(), 4 * np.cumsum(kept.sum(1))
         return (flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
 
+    @functools.cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged id of every pair that merges."""
+        return {p: (r, m) for p, r, m in zip(self.pairs.tolist(), self.ranks.tolist(), self.merged[self.ranks].tolist())}
+
+    def merge_long(self, raw: bytes) -> bytes:
+        """The same for a single long piece, whose tree is a plain list: one merge at a
+        time gains nothing from arrays."""
+        n = len(raw)
+        width, none = 1 << (n - 1).bit_length(), (NONE, -1)
+        ids = self.of_byte[np.frombuffer(raw, np.uint8)].tolist()
+        after, before = [*range(1, n), -1], [-1, *range(n - 1)]
+
+        def key(i: int) -> int:
+            if i < 0 or after[i] < 0:
+                return NONE
+            rank = self.merges.get(ids[i] * self.size + ids[after[i]], none)[0]
+            return NONE if rank == NONE else rank * width + i
+
+        tree = [NONE] * width + [key(i) for i in range(n)] + [NONE] * (width - n)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(i: int, value: int) -> None:
+            node = i + width
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        while tree[1] != NONE:
+            at = tree[1] % width
+            gone = after[at]
+            ids[at] = self.merges[ids[at] * self.size + ids[gone]][1]
+            after[at] = after[gone]
+            if after[at] >= 0:
+                before[after[at]] = at
+            ids[gone] = -1
+            put(gone, NONE)
+            put(at, key(at))
+            if before[at] >= 0:
+                put(before[at], key(before[at]))
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     @staticmethod
     def set_leaf(tree: np.ndarray, rows: np.ndarray, at: np.ndarray, rank: np.ndarray, width: int) -> None:
         node = at + width
@@ -129,7 +199,7 @@ class ByteBpe:
 
     def by_piece(self, parts: list[str]) -> list[bytes]:
         """Encodes texts through the cache of pieces."""
-        split = [PIECES.findall(p) for p in parts]
+        split = [(PIECES if p.isascii() or not self.newer or not self.newer.search(p) else self.exact_pieces).findall(p) for p in parts]
         self.pieces.learn(split)
         return [self.pieces.join(s) for s in split]
 
@@ -163,8 +233,8 @@ class ByteBpe:
 
 
 @functools.lru_cache(maxsize=2)
-def loaded(vocabulary: str) -> ByteBpe:
-    return ByteBpe(vocabulary)
+def loaded(vocabulary: str, newer: str = "") -> ByteBpe:
+    return ByteBpe(vocabulary, newer)
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -175,10 +245,10 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one tokenizer file
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, newer_characters()))  # one tokenizer file
 
     def run(batches):
-        bpe = loaded(shared.value)
+        bpe = loaded(*shared.value)
         for batch in batches:
             keys, at = batch.column("doc_id"), 0
             for part in chunks(batch.column("text").to_pylist()):

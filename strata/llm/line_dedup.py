@@ -209,10 +209,10 @@ def mark(docs: DataFrame, most_share: float = MOST_SHARE, **rule) -> DataFrame:
 
 def drop_repeated(docs: DataFrame, **rule) -> DataFrame:
     """``docs`` without their repeated lines; other columns stay as they are."""
-    going = stored(mark(docs, **rule).where("NOT is_copy AND size(repeated) > 0").select(F.col("doc_id").alias("of_doc"), "repeated").dropDuplicates(["of_doc"]), "repeated-lines")
-    kept = F.expr(r"array_join(filter(split(text, '\n'), (l, i) -> NOT array_contains(repeated, i)), '\n')")
-    joined = docs.join(going, F.col("doc_id") == F.col("of_doc"), "left")
-    return joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    going = stored(mark(docs, **rule).where("NOT is_copy AND size(repeated) > 0").selectExpr("doc_id AS __of_doc", "repeated AS __repeated").dropDuplicates(["__of_doc"]), "repeated-lines")
+    kept = F.expr(r"array_join(filter(split(text, '\n'), (l, i) -> NOT array_contains(__repeated, i)), '\n')")
+    joined = docs.join(going, F.col("doc_id") == F.col("__of_doc"), "left")
+    return joined.withColumn("text", F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

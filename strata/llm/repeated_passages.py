@@ -14,7 +14,8 @@ are told apart in three steps, none of which can lose a repeat:
    a shared anchor is taken apart, and its strings are counted one by one.
 
 Defined cases: a null text is the empty one; texts shorter than ``LENGTH`` lose
-nothing; a document id that occurs twice counts as two texts for repeats.
+nothing; repeated rows count as repeats of each other.  Different texts need different
+document ids.
 """
 
 from __future__ import annotations
@@ -95,8 +96,11 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         strings.join(again, "string").select("doc_id", "start", F.lit(1).alias("starts")))
 
 
-def cut(data: bytes, start: pa.ListScalar, count: pa.ListScalar, length: int) -> tuple[bytes, int, int]:
-    """What is left of a text, the number of bytes removed, and of how many spans."""
+def cut(data: bytes, start: pa.ListScalar, count: pa.ListScalar, length: int, characters: bool = False) -> tuple[bytes, int, int]:
+    """What is left of a text, the number of bytes removed, and of how many spans.
+
+    With ``characters``, one of which a part is removed is left out as a whole.
+    """
     if not start.is_valid:
         return data, 0, 0
     first, many = start.values.to_numpy(), count.values.to_numpy()
@@ -105,11 +109,18 @@ def cut(data: bytes, start: pa.ListScalar, count: pa.ListScalar, length: int) ->
     np.add.at(change, first + many - 1 + length, -1)
     gone = np.cumsum(change[:-1]) > 0
     spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-    return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
+    count, held = int(gone.sum()), np.frombuffer(data, np.uint8)
+    if characters and count:
+        begins = (held & 0xC0) != 0x80
+        gone = np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+    return held[~gone].tobytes(), count, spans
+
 
+def remove(docs: DataFrame, length: int = LENGTH, characters: bool = False) -> DataFrame:
+    """Adds ``left`` (the remaining bytes, concatenated), ``n_bytes``, ``n_removed`` and ``n_spans`` to ``docs``.
 
-def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Adds ``left`` (the remaining bytes, concatenated), ``n_bytes``, ``n_removed`` and ``n_spans`` to ``docs``."""
+    With ``characters``, ``left`` holds whole characters only.
+    """
     starts = stored(repeated_starts(docs, length).groupBy("doc_id").agg(
         F.collect_list("start").alias("start"), F.collect_list("starts").alias("starts")), "passage-starts")
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("document"))
@@ -120,7 +131,7 @@ def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for i in range(0, batch.num_rows, 1000):
                 rows = batch.slice(i, 1000)
                 texts_ = [t.as_py().encode() for t in rows.column("text")]
-                found = [cut(t, s, c, length) for t, s, c in zip(texts_, rows.column("start"), rows.column("starts"))]
+                found = [cut(t, s, c, length, characters) for t, s, c in zip(texts_, rows.column("start"), rows.column("starts"))]
                 columns = zip(*((left, len(t), *counts) for t, (left, *counts) in zip(texts_, found)))
                 yield pa.RecordBatch.from_arrays([rows.column("document"), *(pa.array(c, t) for c, t in zip(columns, kinds))], ["document", "left", "n_bytes", "n_removed", "n_spans"])
 

@@ -174,6 +174,17 @@ def test_byte_bpe_equals_the_library(docs, rows):
         assert got[key][1] == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_byte_bpe_on_every_character_and_a_very_long_word():
+    vocabulary = bpe.read_vocabulary()
+    mine, theirs = bpe.ByteBpe(vocabulary, bpe.newer_characters()), Tokenizer.from_str(vocabulary)
+    every = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x110000))]
+    rng = random.Random(2)
+    cases = [f"{''.join(every[i : i + 997])} a{every[i]}1{every[i]}!{every[i]}" for i in range(0, len(every), 997)]
+    cases += ["".join(rng.choices("abcdeghilnorst", k=200_000)), "=" * 5000, "ab" * 700]
+    for text, ids in zip(cases, mine.encode(cases)):
+        assert ids == np.array(theirs.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing(docs, rows):
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, packing.read_tokenizer()).collect()
