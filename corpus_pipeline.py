@@ -2,6 +2,9 @@
 
 Each stage reads what the one before kept, as Parquet in the session's shared
 folder, so a lost executor or a failed stage never repeats earlier stages.
+
+Defined cases: documents without text fail the quality rules and go; other columns are
+kept as they are, whatever their names; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -31,16 +34,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies stays, that of the smallest id."""
-    copies = stored(near_duplicates.link(docs).where("doc_id <> component_id").selectExpr("doc_id AS copy"), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = stored(near_duplicates.link(docs).where("doc_id <> component_id").selectExpr("doc_id AS __copy"), "copies")
+    return docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Passages that still occur more than once go; half characters at the cuts go with them."""
-    left = repeated_passages.remove(docs)
-    # only cuts leave half characters, and only there may they be dropped
-    whole = "IF(n_removed = 0, text, replace(make_valid_utf8(CAST(left AS STRING)), '\\uFFFD', ''))"
-    return with_text(left, whole, docs.columns)
+    """Passages that still occur more than once go, and with them characters cut in half."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("whole"))  # apart from the columns that are added
+    left = repeated_passages.remove(whole, characters=True).select("whole.*", F.expr("IF(n_removed = 0, whole.text, CAST(left AS STRING))").alias("__left"))
+    return with_text(left, "__left", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
