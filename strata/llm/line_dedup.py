@@ -142,8 +142,30 @@ def per_chunk(docs: DataFrame, make, schema: str) -> DataFrame:
     return texts(docs).mapInArrow(run, schema)
 
 
+def close_pairs(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """The pairs (a, b) of lines that are within ``edits`` edits of each other."""
+    needed = pairs.selectExpr("explode(array(a, b)) AS line").distinct().join(firsts, "line").select("line", "first.doc_id", "first.number")
+    words = stored(
+        texts(docs).join(stored(needed, "line-places"), "doc_id").selectExpr("line", r"CAST(get(split(text, '\n'), number) AS BINARY) AS bytes"), "line-texts"
+    ).dropDuplicates(["line"])
+
+    def verify(batches):
+        for batch in batches:
+            close = [within(a, b, edits) for a, b in zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    full = pairs.join(words.selectExpr("line AS a", "bytes AS bytes_a"), "a").join(words.selectExpr("line AS b", "bytes AS bytes_b"), "b")
+    return full.select("a", "b", "bytes_a", "bytes_b").mapInArrow(verify, "a long, b long")
+
+
 def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> DataFrame:
-    """Pairs (a, b) of different lines within ``edits`` edits of each other."""
+    """Pairs (a, b) in which line b is within ``edits`` edits of the earlier line a: at least
+    one for every line that has such an earlier one.
+
+    A line only needs one.  Each is compared with the earliest line it meets under a key;
+    only lines that are near none of these are compared with all earlier ones, so a
+    family of similar lines costs its size and not the square of it.
+    """
 
     def post(keys: np.ndarray, part: list[str]) -> dict:
         lines = Lines(part, least)
@@ -154,27 +176,28 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
         return {"key": key.view(np.int64), "own": own, "line": lines.line[rows].view(np.int64), "parity": lines.pair_parity()[rows].view(np.int64)}
 
     posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").repartition("key").distinct()  # dealt once, for the join as well
-    left = posted.where("own").selectExpr("key", "line AS a", "parity AS parity_a")
-    right = posted.selectExpr("key", "line AS b", "parity AS parity_b")
-    met = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * edits))
-    pairs = stored(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "line-pairs")
-    needed = pairs.selectExpr("explode(array(a, b)) AS line").distinct().join(firsts, "line").select("line", "first.doc_id", "first.number")
-    words = stored(
-        texts(docs).join(stored(needed, "line-places"), "doc_id").selectExpr("line", r"CAST(get(split(text, '\n'), number) AS BINARY) AS bytes"), "line-texts"
-    ).dropDuplicates(["line"])
+    shared = posted.groupBy("key").agg(F.bool_or("own").alias("owned"), F.min("line").alias("x"), F.max("line").alias("y")).where("owned AND x < y").select("key")
+    met = stored(posted.join(shared, "key"), "line-lists")
+    met = stored(met.join(firsts.select("line", "first"), "line"), "placed-lists")
 
-    def verify(batches):
-        for batch in batches:
-            close = [within(a, b, edits) for a, b in zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+    alike = f"first_a < first AND bit_count(parity ^ parity_a) <= {4 * edits}"
+    row = F.struct(F.col("first").alias("first_a"), F.col("line").alias("a"), F.col("parity").alias("parity_a"))
+    heads = met.groupBy("key").agg(F.min(row).alias("any"), F.min(F.when(F.col("own"), row)).alias("owner"))
+    # under one of the two lines' own segments: any line may meet an owner, an owner any line
+    headed = met.join(heads, "key").selectExpr("line AS b", "first", "parity", "inline(array(IF(own, any, owner)))")
+    first_pairs = stored(headed.where(alike).select("a", "b").distinct(), "line-pairs")
+    found = stored(close_pairs(docs, first_pairs, firsts, edits), "near-lines")
 
-    full = pairs.join(words.selectExpr("line AS a", "bytes AS bytes_a"), "a").join(words.selectExpr("line AS b", "bytes AS bytes_b"), "b")
-    return full.select("a", "b", "bytes_a", "bytes_b").mapInArrow(verify, "a long, b long")
+    open_ = met.join(found.selectExpr("b AS line").distinct(), "line", "left_anti")
+    earlier = met.selectExpr("key", "own AS own_a", "line AS a", "first AS first_a", "parity AS parity_a")
+    more = open_.join(earlier, "key").where(f"(own OR own_a) AND {alike}").selectExpr("a", "line AS b").distinct()
+    more = stored(more.join(first_pairs, ["a", "b"], "left_anti"), "line-pairs")
+    return found if more.isEmpty() else found.unionByName(close_pairs(docs, more, firsts, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:
     """``doc_id``, ``number`` (from 0) and ``size`` of every line that repeats an earlier one,
-    and ``source``, the document where it, or else a nearly equal line, came first."""
+    and ``source``, the document where it, or else a nearly equal line, came earlier."""
 
     def place(keys: np.ndarray, part: list[str]) -> dict:
         lines = Lines(part, 1)
@@ -185,8 +208,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES
     met = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), F.max("size").alias("size"), F.count("*").alias("n"))
     firsts = stored(met.selectExpr("line", "first", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
     near = near_lines(docs, firsts, edits, least)
-    at = lambda side: firsts.select(F.col("line").alias(side), F.col("first").alias(f"first_{side}"))
-    late = near.join(at("a"), "a").join(at("b"), "b").selectExpr("IF(first_a < first_b, b, a) AS line", "least(first_a, first_b).doc_id AS near_doc").groupBy("line").agg(F.min("near_doc").alias("near_doc"))
+    late = near.join(firsts.selectExpr("line AS a", "first.doc_id AS near_doc"), "a").groupBy(F.col("b").alias("line")).agg(F.min("near_doc").alias("near_doc"))
     judged = firsts.join(late, "line", "left").where("again OR near_doc IS NOT NULL").select("line", "first", "near_doc")
     repeated = places.join(judged, "line").where("near_doc IS NOT NULL OR first < struct(doc_id, number)")
     return repeated.selectExpr("doc_id", "number", "size", "IF(first.doc_id < doc_id, first.doc_id, near_doc) AS source")
