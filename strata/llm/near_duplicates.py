@@ -35,6 +35,7 @@ COORDINATES, ROWS, LEAST_COLLISIONS = 40, 3, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 KNOWN_WORDS = 250_000
+MOST_BROADCAST = 4_000_000  # ids of 8 bytes
 
 
 class WordHashes(dict):
@@ -90,9 +91,17 @@ def sketch(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature array<long>")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``ids`` (doc_id), found without moving the
+    other texts while the ids are few enough to broadcast."""
+    ids = stored(ids.distinct(), "wanted-documents")
+    return texts(docs).join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_semi")
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``percent`` of their union."""
-    held = texts(docs)
+    pairs = stored(pairs, "document-pairs")
+    held = texts_of(docs, pairs.selectExpr("explode(array(a, b)) AS doc_id"))
 
     def run(batches):
         last, first = None, None
@@ -133,7 +142,7 @@ def shared_abroad(docs: DataFrame, members: DataFrame) -> DataFrame:
                     [part.column("doc_id").take(pa.array(of)), part.column("component").take(pa.array(of)), pa.array(np.concatenate(found).view(np.int64))],
                     ["doc_id", "component", "shingle"])
 
-    held = stored(texts(docs).join(members, "doc_id").mapInArrow(run, "doc_id long, component long, shingle long"), "open-shingles")
+    held = stored(texts_of(docs, members.select("doc_id")).join(members, "doc_id").mapInArrow(run, "doc_id long, component long, shingle long"), "open-shingles")
     abroad = held.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle", F.lit(1).alias("abroad"))
     return held.join(abroad, "shingle", "left").groupBy("doc_id").agg(F.count("*").alias("size"), F.count("abroad").alias("shared"))
 
