@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table
 
 BLOCK_ROWS, QUERY_ROWS = 8192, 4096
-PROJECTIONS, THRESHOLD, WIDEN, SEED = 48, 0.6, 1.3, 7
+PROJECTIONS, THRESHOLD, SEED = 48, 0.6, 7
+REACHES = 0.4 * 1.3 ** np.arange(12)  # of the windows, level by level; the last level takes in everything
+ROUNDING = 1e-4  # more than single precision can be off by in a cosine
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -36,6 +38,7 @@ class Projections:
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
+        self.rough = (self.vectors / self.norms[:, None]).astype(np.float32)
         self.lines = np.random.default_rng(SEED).standard_normal((vectors.shape[1], PROJECTIONS))
         values = self.project(self.vectors, self.norms)
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
@@ -44,28 +47,38 @@ class Projections:
     def project(self, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
         return (vectors / norms[:, None]) @ self.lines
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int, first: float = 0.4) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, queries: np.ndarray) -> np.ndarray:
+        """Per query, level and projection, where the window starts and ends in the sorted array."""
+        at = self.project(queries, np.sqrt((queries * queries).sum(axis=1)))
+        reach = np.append(REACHES, np.inf)
+        edges = at[:, None, None, :] + np.stack([-reach, reach], 1)[None, :, :, None]
+        return np.stack([
+            np.stack([np.searchsorted(s, edges[:, :, 0, i]), np.searchsorted(s, edges[:, :, 1, i], side="right")], -1) for i, s in enumerate(self.sorted)
+        ], 2)
+
+    def nearest(self, query_id: int, query: np.ndarray, windows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the k best verified vectors, nearest first."""
         norm = np.sqrt((query * query).sum())
-        at = self.project(query[None], np.array([norm]))[0]
+        rough = (query / norm).astype(np.float32)
         hits, done = np.zeros(len(self.ids), np.int64), self.ids == query_id
         found, scores = np.empty(0, np.int64), np.empty(0)
-        low = high = np.array([np.searchsorted(s, v) for s, v in zip(self.sorted, at)])
-        reach = first
-        while True:
-            wider = [(np.searchsorted(s, v - reach), np.searchsorted(s, v + reach, side="right")) for s, v in zip(self.sorted, at)]
-            fresh = [o[a:b] for o, l, h, (x, y) in zip(self.order, low, high, wider) for a, b in ((min(x, l), l), (h, max(y, h)))]
-            low, high = (np.array(side) for side in zip(*wider))
-            hits += np.bincount(np.concatenate(fresh), minlength=len(hits))
+        inner = np.repeat(windows[0, :, :1], 2, 1)
+        for reach, outer in zip(np.append(REACHES, np.inf), windows):
+            bounds = np.stack([outer[:, 0], inner[:, 0], inner[:, 1], outer[:, 1]], 1).tolist()
+            inner = outer
+            hits += np.bincount(np.concatenate([part for o, (a, b, c, d) in zip(self.order, bounds) for part in (o[a:b], o[c:d])]), minlength=len(hits))
             new = np.flatnonzero((hits >= THRESHOLD * PROJECTIONS) & ~done)
             done[new] = True
+            if len(new) > k:  # in single precision first; only those that may be among the best go on
+                close = self.rough[new] @ rough
+                new = new[close >= np.partition(close, -k)[-k] - ROUNDING]
             cosine = (self.vectors[new] * query).sum(axis=1) / (self.norms[new] * norm)
             found, scores = np.concatenate([found, self.ids[new]]), np.concatenate([scores, cosine])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
             if done.all() or len(found) == k and np.sqrt(max(0, 2 - 2 * scores[-1])) <= reach:
-                return found, scores
-            reach *= WIDEN
+                break
+        return found, scores
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -88,9 +101,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         out = []
         if len(rows) and len(questions):
             held = Projections(rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()).astype(float))
-            for key, vector in zip(questions["vec_id"], questions["embedding"]):
-                ids, scores = held.nearest(key, np.asarray(vector, float), k)
-                out.append(pd.DataFrame({"query_id": key, "vec_id": ids, "score": scores}))
+            for at in range(0, len(questions), 256):
+                asked = np.stack(questions["embedding"].iloc[at : at + 256].to_numpy()).astype(float)
+                for key, vector, windows in zip(questions["vec_id"].iloc[at : at + 256], asked, held.windows(asked)):
+                    ids, scores = held.nearest(key, vector, windows, k)
+                    out.append(pd.DataFrame({"query_id": key, "vec_id": ids, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["block", "part", "size"]
