@@ -23,6 +23,8 @@ one document.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,14 @@ class Lines:
         bounds = np.stack([self.start, self.start + self.size - 1], 1).ravel()
         return np.bitwise_xor.reduceat(bits, bounds)[::2]
 
+    def byte_parity(self) -> np.ndarray:
+        """Per line, which of 64 classes of bytes occur an odd number of times.
+        One edit changes at most two of them."""
+        if not len(self.start):
+            return np.empty(0, np.uint64)
+        bits = np.append(np.uint64(1) << (self.data & 63).astype(np.uint64), np.uint64(0))
+        return np.bitwise_xor.reduceat(bits, np.stack([self.start, self.start + self.size], 1).ravel())[::2]
+
 
 def segments(size: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of ``count`` segments of lines of these sizes."""
@@ -106,10 +116,26 @@ def postings(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.concatenate(rows), np.concatenate(keys), np.concatenate(own)
 
 
+@lru_cache(maxsize=1024)
+def occurrences(line: bytes) -> dict[int, int]:
+    """Per byte value, a number with one bit for each place where the line holds it."""
+    held: dict[int, int] = {}
+    for i, byte in enumerate(line):
+        held[byte] = held.get(byte, 0) | 1 << i
+    return held
+
+
+def equal_start(a: bytes, b: bytes) -> int:
+    """How many bytes a and b have in common before they first differ."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
 def within(a: bytes, b: bytes, edits: int) -> bool:
     """Whether ``edits`` edits turn a into b.
 
     Bit t of the d-th word says that b[:j] becomes a[:j + t - edits] with d edits.
+    An equal start needs no edits, so the words begin behind it.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -120,9 +146,9 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
             words[d] |= words[d - 1] << 1 & band
         return words
 
-    state = deleted([1 << edits] + [0] * edits)
-    for j, byte in enumerate(b):
-        same = sum(1 << t for t in range(2 * edits + 1) if 0 <= j + t - edits < len(a) and a[j + t - edits] == byte)
+    state, held, start = deleted([1 << edits] + [0] * edits), occurrences(a), equal_start(a, b)
+    for j, byte in enumerate(b[start:], start):
+        same = held.get(byte, 0) << edits >> j & band
         state = deleted([state[0] & same] + [state[d] & same | state[d - 1] | state[d - 1] >> 1 for d in range(1, edits + 1)])
         if not any(state):
             return False
@@ -178,18 +204,19 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
     posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").repartition("key").distinct()  # dealt once, for the join as well
     shared = posted.groupBy("key").agg(F.bool_or("own").alias("owned"), F.min("line").alias("x"), F.max("line").alias("y")).where("owned AND x < y").select("key")
     met = stored(posted.join(shared, "key"), "line-lists")
-    met = stored(met.join(firsts.select("line", "first"), "line"), "placed-lists")
+    told = ["first", "size", "parity", "letters"]
+    met = stored(met.join(firsts.select("line", "first", "size", "letters"), "line"), "placed-lists")
 
-    alike = f"first_a < first AND bit_count(parity ^ parity_a) <= {4 * edits}"
-    row = F.struct(F.col("first").alias("first_a"), F.col("line").alias("a"), F.col("parity").alias("parity_a"))
+    alike = f"first_a < first AND abs(size - size_a) <= {edits} AND bit_count(parity ^ parity_a) <= {4 * edits} AND bit_count(letters ^ letters_a) <= {2 * edits}"
+    row = F.struct(F.col("first").alias("first_a"), F.col("line").alias("a"), *(F.col(c).alias(f"{c}_a") for c in told[1:]))
     heads = met.groupBy("key").agg(F.min(row).alias("any"), F.min(F.when(F.col("own"), row)).alias("owner"))
     # under one of the two lines' own segments: any line may meet an owner, an owner any line
-    headed = met.join(heads, "key").selectExpr("line AS b", "first", "parity", "inline(array(IF(own, any, owner)))")
+    headed = met.join(heads, "key").selectExpr("line AS b", *told, "inline(array(IF(own, any, owner)))")
     first_pairs = stored(headed.where(alike).select("a", "b").distinct(), "line-pairs")
     found = stored(close_pairs(docs, first_pairs, firsts, edits), "near-lines")
 
     open_ = met.join(found.selectExpr("b AS line").distinct(), "line", "left_anti")
-    earlier = met.selectExpr("key", "own AS own_a", "line AS a", "first AS first_a", "parity AS parity_a")
+    earlier = met.selectExpr("key", "own AS own_a", "line AS a", *(f"{c} AS {c}_a" for c in told))
     more = open_.join(earlier, "key").where(f"(own OR own_a) AND {alike}").selectExpr("a", "line AS b").distinct()
     more = stored(more.join(first_pairs, ["a", "b"], "left_anti"), "line-pairs")
     return found if more.isEmpty() else found.unionByName(close_pairs(docs, more, firsts, edits))
@@ -202,11 +229,11 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES
     def place(keys: np.ndarray, part: list[str]) -> dict:
         lines = Lines(part, 1)
         told = (lines.size >= least) | ~lines.blank()
-        return {"line": lines.line[told].view(np.int64), "doc_id": keys[lines.text[told]], "number": lines.number[told].astype(np.int32), "size": lines.size[told]}
+        return {"line": lines.line[told].view(np.int64), "doc_id": keys[lines.text[told]], "number": lines.number[told].astype(np.int32), "size": lines.size[told], "letters": lines.byte_parity()[told].view(np.int64)}
 
-    places = per_chunk(docs, place, "line long, doc_id long, number int, size long")
-    met = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), F.max("size").alias("size"), F.count("*").alias("n"))
-    firsts = stored(met.selectExpr("line", "first", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
+    places = per_chunk(docs, place, "line long, doc_id long, number int, size long, letters long")
+    met = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), F.max("size").alias("size"), F.max("letters").alias("letters"), F.count("*").alias("n"))
+    firsts = stored(met.selectExpr("line", "first", "size", "letters", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
     near = near_lines(docs, firsts, edits, least)
     late = near.join(firsts.selectExpr("line AS a", "first.doc_id AS near_doc"), "a").groupBy(F.col("b").alias("line")).agg(F.min("near_doc").alias("near_doc"))
     judged = firsts.join(late, "line", "left").where("again OR near_doc IS NOT NULL").select("line", "first", "near_doc")

@@ -119,6 +119,14 @@ def test_edit_distance_bound():
             assert line_dedup.within(a, b, edits) == (distance(a, b) <= edits)
 
 
+def test_an_edit_changes_few_parities():
+    line = "the same words on every page, in the same order"
+    changed = [line[:i] + new + line[i + cut :] for i in range(len(line)) for new, cut in (("", 1), ("Q", 0), ("Q", 1))]
+    lines = line_dedup.Lines([line, *changed], 1)
+    for parity, most in ((lines.byte_parity(), 2), (lines.pair_parity(), 4)):
+        assert max(int(p ^ parity[0]).bit_count() for p in parity) <= most
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_near_lines_share_a_posting(edits):
     rng = random.Random(edits)
