@@ -202,7 +202,9 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
         return {"key": key.view(np.int64), "own": own, "line": lines.line[rows].view(np.int64), "parity": lines.pair_parity()[rows].view(np.int64)}
 
     posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").repartition("key").distinct()  # dealt once, for the join as well
-    shared = posted.groupBy("key").agg(F.bool_or("own").alias("owned"), F.min("line").alias("x"), F.max("line").alias("y")).where("owned AND x < y").select("key")
+    # the count needs distinct postings, so that Spark deals them once for this and for the join
+    shared = posted.groupBy("key").agg(F.bool_or("own").alias("owned"), F.min("line").alias("x"), F.max("line").alias("y"), F.count("*").alias("n"))
+    shared = shared.where("n > 1 AND owned AND x < y").select("key")
     met = stored(posted.join(shared, "key"), "line-lists")
     told = ["first", "size", "parity", "letters"]
     met = stored(met.join(firsts.select("line", "first", "size", "letters"), "line"), "placed-lists")
