@@ -10,12 +10,11 @@ insert of unmatched rows:
 * duplicate target rows of a matched key are all updated.
 
 Keys compare with ``=`` by default, so a NULL key part never matches and such
-source rows are inserted beside the target's.  The join carries one more
-key, a salt that is 0 for complete keys and a hash of the whole row when a
-key part is NULL: it changes no match (those rows match nothing anyway) but
-spreads an accumulation of NULL-key rows over all reducers instead of
-hashing them to one.  With ``null_safe=True`` keys compare with ``<=>``;
-each side then holds at most one row per key, NULLs included.
+source rows are inserted beside the target's.  Target rows with a NULL key part,
+which may accumulate, therefore pass by the join.  The join has no keys but the
+given ones, so a source just reduced by them is not shuffled again.  With
+``null_safe=True`` keys compare with ``<=>``; each side then holds at most one row
+per key, NULLs included.
 
 The source must hold one row per key; :func:`strata.operators.dedup.latest_per_key`
 provides that.
@@ -25,7 +24,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.columns import any_null, col, keys_equal
 from strata.session import ensure_checkpoint_dir
@@ -45,28 +43,10 @@ def require_same_columns(target_columns: list[str], source_columns: list[str]) -
         )
 
 
-_SALT = "__null_key_salt"
-SALT_BUCKETS = 4096
-
-
-def _hashable(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-
-
-def _salted(df: DataFrame, keys: list[str]) -> DataFrame:
-    row_hash = F.pmod(F.xxhash64(*[col(c) for c in _hashable(df)]), F.lit(SALT_BUCKETS))
-    return df.withColumn(_SALT, F.when(any_null(keys), row_hash).otherwise(F.lit(0)))
-
-
 def _joined(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    if null_safe:
-        t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
-        s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-        return t.join(s, keys_equal("t", "s", keys, True), "full_outer")
-    t = _salted(target, keys).withColumn(_IN_TARGET, F.lit(True)).alias("t")
-    s = _salted(source, keys).withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-    cond = keys_equal("t", "s", keys, False) & (F.col(f"t.{_SALT}") == F.col(f"s.{_SALT}"))
-    return t.join(s, cond, "full_outer")
+    t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
+    s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
+    return t.join(s, keys_equal("t", "s", keys, null_safe), "full_outer")
 
 
 def merge_actions(target: DataFrame, source: DataFrame, keys: list[str],
@@ -87,7 +67,10 @@ def merge_actions(target: DataFrame, source: DataFrame, keys: list[str],
         values = [F.when(in_s, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in columns]
         return joined.select(*values, action.alias(ACTION))
 
-    return project(_joined(target, source, keys, null_safe))
+    if null_safe:
+        return project(_joined(target, source, keys, True))
+    apart = target.where(any_null(keys)).withColumn(ACTION, F.lit("kept"))
+    return project(_joined(target.where(~any_null(keys)), source, keys, False)).unionByName(apart)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:

@@ -3,7 +3,11 @@ Python or Cartesian products in the hot path."""
 
 from __future__ import annotations
 
+from strata.operators.dedup import latest_per_key
+from strata.operators.merge import upsert
+from strata.operators.profile import column_profile
 from strata.plans import jobs
+from strata.plans.insights import genre_trends
 from tests.conftest import data_dir
 
 
@@ -37,3 +41,10 @@ def test_no_python_in_curated_and_checks(spark):
 
 def test_survivors_are_chosen_before_the_shuffle(spark):
     assert "partial_max" in plan_of(jobs.staged(spark, data_dir("sf0.001"), "ratings"))
+
+
+def test_merge_shuffles_the_reduced_source_once(spark):
+    columns = "userid bigint, movieid bigint, rating double, timestamp bigint"
+    source, target = (spark.createDataFrame([(1, 1, 3.0, n)], columns) for n in (2, 1))
+    merged = upsert(target, latest_per_key(source, ["userid", "movieid"], ["timestamp"]), ["userid", "movieid"])
+    assert plan_of(merged).count("Exchange hashpartitioning") == 2
