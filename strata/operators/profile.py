@@ -14,36 +14,22 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 
 
-def _profile(df: DataFrame, table_name: str, distinct_expr) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(col(c).isNull()).alias(f"__nulls{i}"))
-        aggs.append(distinct_expr(col(c)).alias(f"__distinct{i}"))
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"__nulls{i}").alias("null_count"),
-            F.col(f"__distinct{i}").alias("distinct"),
-            F.lit(i).alias("ordinal"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return stats.select(F.col("__rows").alias("row_count"), F.inline(F.array(*rows))).select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "distinct", "ordinal"
-    )
-
-
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs and exact distinct non-null values.
 
     Text compares exactly, every NaN is one value (grouping normalises NaN)
-    and timestamps compare to the microsecond.  All columns are profiled in
-    one aggregate: Spark expands each row once per distinct column and groups
-    them together, rather than scanning the table once per column.
+    and timestamps compare to the microsecond.  Each column is grouped on its own,
+    reading only itself, so a task never holds the values of several columns.
     """
-    out = _profile(df, table_name, F.count_distinct)
-    return out.withColumnRenamed("distinct", "distinct_count")
+    def profiled(i: int, c: str) -> DataFrame:
+        values = df.select(col(c).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return values.agg(
+            total("n").alias("row_count"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "*", F.lit(i).alias("ordinal"))
+
+    return reduce(DataFrame.unionByName, [profiled(i, c) for i, c in enumerate(df.columns)])
 
 
 def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
@@ -54,10 +40,21 @@ def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) ->
     not grow with the number of distinct values and there is no shuffle of
     values at all: only the sketches meet.
     """
-    out = _profile(df, table_name, lambda c: F.approx_count_distinct(c, rsd))
-    return out.select(
-        "table_name", "column_name", "row_count", "null_count",
-        F.col("distinct").cast("double").alias("distinct_estimate"), "ordinal",
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(df.columns):
+        aggs.append(F.count_if(col(c).isNull()).alias(f"__nulls{i}"))
+        aggs.append(F.approx_count_distinct(col(c), rsd).alias(f"__distinct{i}"))
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"__nulls{i}").alias("null_count"),
+            F.col(f"__distinct{i}").cast("double").alias("distinct_estimate"),
+            F.lit(i).alias("ordinal"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    return df.agg(*aggs).select(F.col("__rows").alias("row_count"), F.inline(F.array(*rows))).select(
+        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_estimate", "ordinal"
     )
 
 

@@ -48,3 +48,7 @@ def test_merge_shuffles_the_reduced_source_once(spark):
     source, target = (spark.createDataFrame([(1, 1, 3.0, n)], columns) for n in (2, 1))
     merged = upsert(target, latest_per_key(source, ["userid", "movieid"], ["timestamp"]), ["userid", "movieid"])
     assert plan_of(merged).count("Exchange hashpartitioning") == 2
+
+
+def test_exact_profile_never_multiplies_rows(spark):
+    assert "Expand" not in plan_of(column_profile(spark.createDataFrame([(1, "a")], "id bigint, name string"), "t"))
