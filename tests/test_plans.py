@@ -52,3 +52,11 @@ def test_merge_shuffles_the_reduced_source_once(spark):
 
 def test_exact_profile_never_multiplies_rows(spark):
     assert "Expand" not in plan_of(column_profile(spark.createDataFrame([(1, "a")], "id bigint, name string"), "t"))
+
+
+def test_one_movies_ratings_spread_over_the_genre_join(spark):
+    movies = spark.createDataFrame([(1, "Drama|Comedy")], "movieid bigint, genres string")
+    ratings = spark.range(500).selectExpr("1L AS movieid", "id AS userid", "4.0D AS rating", "0L AS timestamp")
+    trends = genre_trends(movies, ratings)
+    assert {tuple(r) for r in trends.collect()} == {(g, 1970, 500, 500, 4.0) for g in ("Drama", "Comedy")}
+    assert "movieid" in plan_of(trends) and "share" in plan_of(trends)
