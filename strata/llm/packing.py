@@ -19,7 +19,9 @@ by one.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -35,32 +37,60 @@ CAPACITY = 2048
 END_ID = 1
 #: Remainders of one length class that are ranked together in one task.
 RANKED_TOGETHER = 1000
+#: Words that a worker remembers the ids of.
+KNOWN_WORDS = 300_000
+#: Letters that stay one character in small and composed form, then signs other than the apostrophe.
+LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class TextTokens:
-    """Token ids by a tokenizer file whose pieces never reach over a space."""
+    """Token ids by a tokenizer file that ignores case and form of white space, whose pieces
+    are runs of letters or of signs, and whose last token of a piece is marked as such.
+
+    Nearly all new words are letters with at most some signs behind them.  Their letters
+    are one piece already, so only the file's byte pairs are merged, for many at once.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.stems: WordCache = WordCache(self.by_tokenizer)
-        self.words: WordCache = WordCache(self.by_stem)
+        parts = json.loads(tokenizer)
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        parts |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}}
+        self.merger = Tokenizer.from_str(json.dumps(parts))
+        vocabulary, suffix = self.tokenizer.get_vocab(), parts["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.stems: WordCache = WordCache(self.by_merger, KNOWN_WORDS)
+        self.others: WordCache = WordCache(self.by_tokenizer)
+        self.words: WordCache = WordCache(self.by_stem, KNOWN_WORDS)
 
     def by_tokenizer(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def by_merger(self, stems: list[str]) -> list[bytes]:
+        """The ids of words of small letters."""
+        if not stems:
+            return []
+        found = self.merger.encode_batch_fast([" ".join(stems[i : i + 100]) for i in range(0, len(stems), 100)], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        raw = ids.tobytes()
+        return [raw[i:j] for i, j in zip([0, *ends], ends)] if len(ends) == len(stems) else self.by_tokenizer(stems)
+
     def by_stem(self, words: list[str]) -> list[bytes]:
-        """A letter-only word followed by a stop or comma is two pieces; case is ignored."""
-        split = [[w[:-1].lower(), w[-1]] if w[-1:] in (".", ",") and w[:-1].isascii() and w[:-1].isalpha() else [w.lower() if w.isascii() and w.isalpha() else w] for w in words]
-        self.stems.learn(split)
-        return [self.stems.join(s) for s in split]
+        split = [(m[1].lower(), m[2]) if (m := LETTERS_THEN_SIGNS(w)) else ("", w) for w in words]
+        self.stems.learn([[stem for stem, _ in split if stem]])
+        self.others.learn([[rest for _, rest in split]])
+        stems, others = self.stems.known, self.others.known
+        return [stems[stem] + others[rest] if stem else others[rest] for stem, rest in split]
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        words = [t.split(" ") for t in batch]
+        words = [t.replace("\n", " ").split(" ") for t in batch]
         self.words.learn(words)
         return [self.words.join(w) for w in words]
 

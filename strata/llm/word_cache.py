@@ -2,8 +2,8 @@
 
 Word frequencies are so uneven that nearly every word of a text has been seen
 before.  The cache maps a word to its encoded bytes; a text is then a join over
-its words.  It holds at most ``most`` words and starts again when it is full,
-which costs the common words one more encoding each.
+its words.  It holds at most ``most`` words besides those of the latest texts, and
+keeps only the latter when it is full, so common words stay.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ class WordCache:
         words = set(chain.from_iterable(texts))
         new = words.difference(self.known)
         if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = words
+            self.known = {word: self.known[word] for word in words.difference(new)}
         listed = list(new)
         self.known.update(zip(listed, self.encode_words(listed)))
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import bpe, licenses, line_dedup, near_duplicates, packing, quality_rules, repeated_passages, toxicity
 from strata.llm.components import components
+from strata.llm.word_cache import WordCache
 from tests.conftest import spark
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -210,6 +211,26 @@ def test_packing(docs, rows):
     assert len(filled) <= sum(filled.values()) / packing.CAPACITY * 1.05 + 1
 
 
+def test_tokens_of_plain_words_are_merged_together():
+    tokens = packing.TextTokens(packing.read_tokenizer())
+    pairs = [("Ab", ""), ("", "s"), ("é", "."), ("don'", ",")]
+    cases = [f"{chr(c)}{b} {a}{chr(c)} {a}{chr(c)}{b}\n\n{chr(c)}" for c in range(0x800) for a, b in pairs]
+    for ids, theirs in zip(tokens.encode(cases), tokens.tokenizer.encode_batch_fast(cases, add_special_tokens=False)):
+        assert ids == np.array(theirs.ids, "<u4").tobytes()
+    tokens = packing.TextTokens(packing.read_tokenizer())
+    assert tokens.encode(["Several plain words, NONE of them seen before."])[0]
+    assert set(tokens.others.known) == {"", ",", "."}  # no whole word went through the full tokenizer
+
+
+def test_a_full_word_cache_keeps_the_words_in_use():
+    asked = []
+    cache = WordCache(lambda words: asked.extend(words) or [w.encode() for w in words], most=3)
+    for words in (["a", "b"], ["a", "c"], ["a", "d"], ["a", "b"]):
+        cache.learn([words])
+        assert cache.join(words) == "".join(words).encode()
+    assert asked.count("a") == 1 and len(cache.known) <= 3
+
+
 def test_toxic_sentence_is_found():
     rng = random.Random(5)  # made-up sentences; one word stands for an insult
     calm = lambda: " ".join(rng.choices(["day", "tree", "walk", "rain", "book"], k=6))
