@@ -11,7 +11,10 @@ last coordinates are only counted for documents that met before.
 A group of copies of any size stays linear: equal sets are one node from the
 start; then every posting list links its members to one member, chosen anew for
 each list, instead of to each other; and after these links are confirmed and
-joined into components, only documents of different components still meet.
+joined into components, only documents of different components still meet.  Each
+brings which of ``64 * PARITY_WORDS`` classes of shingles it holds an odd number of:
+two sets differ in at least as many shingles as these parities differ in bits, so
+near misses within a family of similar texts never become pairs.
 
 Defined cases: documents without words have an empty set and link with nothing;
 a text of fewer words than a shingle is one shingle; repeated document ids are
@@ -34,6 +37,7 @@ WORDS, LEAST_PERCENT = 5, 75
 COORDINATES, ROWS, LEAST_COLLISIONS = 40, 3, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+PARITY_WORDS = 16
 KNOWN_WORDS = 250_000
 MOST_BROADCAST = 4_000_000  # ids of 8 bytes
 
@@ -75,20 +79,26 @@ def signature(shingled: np.ndarray) -> np.ndarray:
     return out
 
 
+def parity(shingled: np.ndarray) -> np.ndarray:
+    """One bit per class of shingles: whether the set holds an odd number of them."""
+    held = np.bincount((shingled % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(held.astype(np.uint8) & 1).view(np.int64)
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``set_id`` of the whole set, and its ``signature``."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``set_id`` of the whole set, its ``signature`` and ``parity``."""
 
     def run(batches):
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found).view(np.int64) if len(found) else None))
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found).view(np.int64) if len(found) else None, parity(found)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()))))],
-                ["doc_id", "n_shingles", "set_id", "signature"])
+                [batch.column("doc_id"), *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))))],
+                ["doc_id", "n_shingles", "set_id", "signature", "parity"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature array<long>")
+    return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature array<long>, parity array<long>")
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -152,8 +162,8 @@ def link(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketch(docs).checkpoint()
     # equal sets are one node, named after their smallest id
-    nodes = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
-    nodes = nodes.groupBy("node").agg(F.first("signature").alias("signature"))
+    nodes = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first(F.struct("signature", "parity")).alias("told"))
+    nodes = nodes.groupBy("node").agg(F.first("told").alias("told")).select("node", "told.*")
     posted = nodes.select(F.col("node").alias("doc_id"), F.posexplode("signature").alias("coordinate", "value"))
     near = confirm(candidates(posted), docs, percent).checkpoint()
     classes = components(near)
@@ -164,12 +174,16 @@ def link(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     open_lists = labelled.join(mixed, ["coordinate", "value"])
     often = open_lists.groupBy("doc_id", "component").count().where(F.col("count") >= LEAST_COLLISIONS).select("doc_id", "component")
     able = shared_abroad(docs, stored(often, "open-documents")).where(100 * F.col("shared") >= percent * F.col("size"))
+    words = [f"w{i}" for i in range(PARITY_WORDS)]
+    able = able.join(nodes.select(F.col("node").alias("doc_id"), *(F.col("parity")[i].alias(w) for i, w in enumerate(words))), "doc_id")
     open_lists = stored(open_lists.join(able, "doc_id"), "open-lists")
-    other = open_lists.selectExpr("coordinate", "value", "doc_id AS b", "component AS component_b", "size AS size_b", "shared AS shared_b")
+    other = open_lists.selectExpr("coordinate", "value", "doc_id AS b", "component AS component_b", "size AS size_b", "shared AS shared_b", *(f"{w} AS {w}_b" for w in words))
+    differing = " + ".join(f"bit_count({w} ^ {w}_b)" for w in words)
     met = (
         open_lists.withColumnRenamed("doc_id", "a").join(other, ["coordinate", "value"])
         .where("a < b AND component <> component_b")
         .where(f"{100 + percent} * least(shared, shared_b) >= {percent} * (size + size_b)")  # what they can share at most
+        .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + size_b)")  # what they differ in at least
         .groupBy("a", "b").count().where(F.col("count") >= LEAST_COLLISIONS).select("a", "b")
     )
     rest = confirm(met.join(near, ["a", "b"], "left_anti"), docs, percent).checkpoint()

@@ -86,6 +86,37 @@ def test_near_duplicates(docs, rows):
     assert found(near_duplicates.link(docs), "n_shingles", "component_id") == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def counted(monkeypatch, module, name: str, at: int) -> list[int]:
+    """How many pairs each call of a function of ``module`` gets as its argument ``at``."""
+    counts, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: counts.append(given[at].count()) or real(*given))
+    return counts
+
+
+def test_near_misses_of_one_family_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"word{i}" for i in range(300)]
+    texts = []
+    for i in range(100):  # made up: any two share about two thirds of their shingles
+        changed = list(base)
+        for at in (42 * part + rng.randrange(5, 37) for part in range(7)):
+            changed[at] = f"other{i}x{at}"
+        texts.append(" ".join(changed))
+    texts.append(texts[-1] + " end")
+    counts = counted(monkeypatch, near_duplicates, "confirm", 0)
+    got = found(near_duplicates.link(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "component_id")
+    assert got == {i: (min(i, 99),) for i in range(101)}
+    assert counts[1] < len(texts)
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(1)
+    for size in (1, 50, 3000):
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.union1d(a[size // 3 :], rng.integers(0, 2**63, size // 4, np.uint64))
+        assert sum(int(x).bit_count() for x in (near_duplicates.parity(a) ^ near_duplicates.parity(b)).view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
