@@ -5,7 +5,9 @@ the shorter one, at nearly the same place.  Every distinct line is therefore
 posted under its own segments, and looked up under those of its parts that could
 be a segment of an equally long or slightly shorter line.  Lines that meet are
 verified by an edit distance that keeps one machine word per number of edits,
-for a band around the diagonal.  Edits are counted in UTF-8 bytes.
+for a band around the diagonal.  Lines that are near none of the earliest they meet
+are compared with all others inside the join, so only near ones become pairs.  Edits
+are counted in UTF-8 bytes.
 
 Of equal or nearly equal lines, the first by document id and line number stays.
 A document of which more than ``MOST_SHARE`` is repeated lines, most of them from
@@ -23,7 +25,7 @@ one document.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from strata.llm.tables import read_table, stored, texts
 from strata.llm.word_cache import chunks
 
 EDITS, LEAST_BYTES, MOST_SHARE = 3, 40, 0.5
+MOST_BROADCAST = 2_000_000  # places of lines, of 20 bytes
 
 
 class Lines:
@@ -168,12 +171,17 @@ def per_chunk(docs: DataFrame, make, schema: str) -> DataFrame:
     return texts(docs).mapInArrow(run, schema)
 
 
+def spelled(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``line`` and ``bytes`` of the lines in ``lines`` (line), found without moving the
+    texts while the lines are few enough to broadcast."""
+    places = stored(lines.distinct().join(firsts, "line").select("line", "first.doc_id", "first.number"), "line-places")
+    held = texts(docs).join(F.broadcast(places) if places.count() <= MOST_BROADCAST else places, "doc_id")
+    return stored(held.selectExpr("line", r"CAST(get(split(text, '\n'), number) AS BINARY) AS bytes"), "line-texts").dropDuplicates(["line"])
+
+
 def close_pairs(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     """The pairs (a, b) of lines that are within ``edits`` edits of each other."""
-    needed = pairs.selectExpr("explode(array(a, b)) AS line").distinct().join(firsts, "line").select("line", "first.doc_id", "first.number")
-    words = stored(
-        texts(docs).join(stored(needed, "line-places"), "doc_id").selectExpr("line", r"CAST(get(split(text, '\n'), number) AS BINARY) AS bytes"), "line-texts"
-    ).dropDuplicates(["line"])
+    words = spelled(docs, pairs.selectExpr("explode(array(a, b)) AS line"), firsts)
 
     def verify(batches):
         for batch in batches:
@@ -199,15 +207,15 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
         once = np.zeros(len(lines.line), bool)
         once[np.unique(lines.line, return_index=True)[1]] = True
         rows, key, own = rows[once[rows]], key[once[rows]], own[once[rows]]
-        return {"key": key.view(np.int64), "own": own, "line": lines.line[rows].view(np.int64), "parity": lines.pair_parity()[rows].view(np.int64)}
+        return {"key": key.view(np.int64), "own": own, "line": lines.line[rows].view(np.int64)}
 
-    posted = per_chunk(docs, post, "key long, own boolean, line long, parity long").repartition("key").distinct()  # dealt once, for the join as well
+    posted = per_chunk(docs, post, "key long, own boolean, line long").repartition("key").distinct()  # dealt once, for the join as well
     # the count needs distinct postings, so that Spark deals them once for this and for the join
     shared = posted.groupBy("key").agg(F.bool_or("own").alias("owned"), F.min("line").alias("x"), F.max("line").alias("y"), F.count("*").alias("n"))
     shared = shared.where("n > 1 AND owned AND x < y").select("key")
     met = stored(posted.join(shared, "key"), "line-lists")
     told = ["first", "size", "parity", "letters"]
-    met = stored(met.join(firsts.select("line", "first", "size", "letters"), "line"), "placed-lists")
+    met = stored(met.join(firsts.select("line", *told), "line"), "placed-lists")
 
     alike = f"first_a < first AND abs(size - size_a) <= {edits} AND bit_count(parity ^ parity_a) <= {4 * edits} AND bit_count(letters ^ letters_a) <= {2 * edits}"
     row = F.struct(F.col("first").alias("first_a"), F.col("line").alias("a"), *(F.col(c).alias(f"{c}_a") for c in told[1:]))
@@ -218,24 +226,32 @@ def near_lines(docs: DataFrame, firsts: DataFrame, edits: int, least: int) -> Da
     found = stored(close_pairs(docs, first_pairs, firsts, edits), "near-lines")
 
     open_ = met.join(found.selectExpr("b AS line").distinct(), "line", "left_anti")
-    earlier = met.selectExpr("key", "own AS own_a", "line AS a", *(f"{c} AS {c}_a" for c in told))
-    more = open_.join(earlier, "key").where(f"(own OR own_a) AND {alike}").selectExpr("a", "line AS b").distinct()
-    more = stored(more.join(first_pairs, ["a", "b"], "left_anti"), "line-pairs")
-    return found if more.isEmpty() else found.unionByName(close_pairs(docs, more, firsts, edits))
+    earlier = met.selectExpr("key AS key_a", "own AS own_a", "line AS a", *(f"{c} AS {c}_a" for c in told))
+    meet = f"key = key_a AND (own OR own_a) AND {alike}"
+    asking = stored(open_.join(earlier, F.expr(meet), "left_semi"), "asking-lines")
+    if asking.isEmpty():
+        return found
+    offered = stored(earlier.join(asking, F.expr(meet), "left_semi"), "offered-lines")
+    words = spelled(docs, asking.select("line").unionByName(offered.selectExpr("a AS line")), firsts).selectExpr("line", "decode(bytes, 'ISO-8859-1') AS spelt")  # a character per byte
+    more = asking.join(words, "line").join(
+        offered.join(words.selectExpr("line AS a", "spelt AS spelt_a"), "a"), F.expr(f"{meet} AND levenshtein(spelt, spelt_a, {edits}) >= 0"))
+    return found.unionByName(more.selectExpr("a", "line AS b").distinct())
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_BYTES) -> DataFrame:
     """``doc_id``, ``number`` (from 0) and ``size`` of every line that repeats an earlier one,
     and ``source``, the document where it, or else a nearly equal line, came earlier."""
 
-    def place(keys: np.ndarray, part: list[str]) -> dict:
+    def place(keys: np.ndarray, part: list[str], parities: bool = False) -> dict:
         lines = Lines(part, 1)
         told = (lines.size >= least) | ~lines.blank()
-        return {"line": lines.line[told].view(np.int64), "doc_id": keys[lines.text[told]], "number": lines.number[told].astype(np.int32), "size": lines.size[told], "letters": lines.byte_parity()[told].view(np.int64)}
+        columns = {"line": lines.line[told].view(np.int64), "doc_id": keys[lines.text[told]], "number": lines.number[told].astype(np.int32), "size": lines.size[told]}
+        return columns | ({"letters": lines.byte_parity()[told].view(np.int64), "parity": lines.pair_parity()[told].view(np.int64)} if parities else {})
 
-    places = per_chunk(docs, place, "line long, doc_id long, number int, size long, letters long")
-    met = places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), F.max("size").alias("size"), F.max("letters").alias("letters"), F.count("*").alias("n"))
-    firsts = stored(met.selectExpr("line", "first", "size", "letters", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
+    schema = "line long, doc_id long, number int, size long"
+    places, told = per_chunk(docs, place, schema), per_chunk(docs, partial(place, parities=True), f"{schema}, letters long, parity long")
+    met = told.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("doc_id").alias("last_doc"), *(F.max(c).alias(c) for c in ("size", "letters", "parity")), F.count("*").alias("n"))
+    firsts = stored(met.selectExpr("line", "first", "size", "letters", "parity", f"n > 1 AND (size >= {least} OR last_doc > first.doc_id) AS again"), "first-lines")
     near = near_lines(docs, firsts, edits, least)
     late = near.join(firsts.selectExpr("line AS a", "first.doc_id AS near_doc"), "a").groupBy(F.col("b").alias("line")).agg(F.min("near_doc").alias("near_doc"))
     judged = firsts.join(late, "line", "left").where("again OR near_doc IS NOT NULL").select("line", "first", "near_doc")

@@ -183,6 +183,22 @@ def test_repeated_lines(spark, edits):
     assert got == short | {(1, 1), (4, 1)} | ({(2, 1)} if edits == 2 else set())
 
 
+def test_unlike_lines_of_one_family_make_no_pairs(spark, monkeypatch):
+    words = "several words of this rather long line stand in another place every time it is written down here".split()
+    lines = []
+    for i in range(len(words)):  # made up: one word moved, which keeps all letters and most pairs of letters
+        for to in range(0, len(words), 3):
+            moved = words[:i] + words[i + 1 :]
+            lines.append(" ".join([*moved[:to], words[i], *moved[to:]]))
+    lines = list(dict.fromkeys(lines))
+    lines += [x.replace("rather", "rathér") for x in lines[-5:]]
+    counts = counted(monkeypatch, line_dedup, "close_pairs", 1)
+    got = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    raw = [x.encode() for x in lines]
+    assert got == {j for j in range(len(raw)) if any(line_dedup.within(raw[i], raw[j], line_dedup.EDITS) for i in range(j))}
+    assert sum(counts) < 12 * len(lines), counts
+
+
 def test_lines_with_a_changed_word_date_or_accent_repeat(spark):
     base = "Posted on 12 May 2019 by the editors of the evening paper"
     lines = [base, base.replace("by", "to"), base.replace("12", "30"), base.replace("editors", "éditors"), base.replace("12 May", "3 June")]
