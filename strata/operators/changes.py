@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import col, keys_equal
+from strata.functions.columns import any_null, col, keys_equal
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -82,19 +82,29 @@ def compare_stored(stored: DataFrame, defined: DataFrame, keys: list[str], close
     no stored row; ``surplus_rows`` are stored beyond one row per defined key;
     ``altered_rows`` have a defined key but other values.  Columns named in ``close`` may
     differ by a relative 1e-9, as means do with the order of their sums.
+
+    Rows without a NULL key part join on the plain keys, so a ``defined`` that was just
+    reduced by them is not shuffled again, neither to join nor to count per key.
     """
     def same(c: str) -> Column:
         s, d = F.col(f"s.`{c}`"), F.col(f"d.`{c}`")
         return s.eqNullSafe(d) | F.coalesce(F.abs(s - d) <= 1e-9 * F.abs(d), F.lit(False)) if c in close else s.eqNullSafe(d)
 
-    both = defined.withColumn("__defined", F.lit(1)).alias("d").join(
-        stored.withColumn("__stored", F.lit(1)).alias("s"), keys_equal("d", "s", keys, null_safe=True), "full_outer")
     equal = reduce(Column.__and__, [same(c) for c in defined.columns if c not in keys], F.lit(True))
-    per_key = both.groupBy("__defined", *[F.col(f"d.`{k}`") for k in keys]).agg(
-        F.count("__stored").alias("rows"), F.count_if(F.col("__stored").isNotNull() & F.col("__defined").isNotNull() & ~equal).alias("altered"))
-    held = F.count_if(F.col("__defined").isNotNull() & (F.col("rows") > 0))
-    total = F.coalesce(F.sum("rows"), F.lit(0))
-    return per_key.agg(
-        total.alias("stored_rows"), F.count_if(F.col("__defined").isNotNull() & (F.col("rows") == 0)).alias("missing_keys"),
-        (total - held).alias("surplus_rows"), F.coalesce(F.sum("altered"), F.lit(0)).alias("altered_rows"),
+
+    def held(part: Column, null_safe: bool) -> DataFrame:
+        """Defined keys with and without stored rows, and altered rows, among this part of both tables."""
+        both = defined.where(part).alias("d").join(
+            stored.where(part).withColumn("__stored", F.lit(1)).alias("s"), keys_equal("d", "s", keys, null_safe), "left")
+        per_key = both.groupBy(*[F.col(f"d.`{k}`") for k in keys]).agg(
+            F.count("__stored").alias("rows"), F.count_if(F.col("__stored").isNotNull() & ~equal).alias("altered"))
+        return per_key.agg(F.lit(0).cast("long").alias("stored"), F.count_if(F.col("rows") > 0).alias("held"),
+                           F.count_if(F.col("rows") == 0).alias("missing"), F.coalesce(F.sum("altered"), F.lit(0)).alias("altered"))
+
+    none = F.lit(0).cast("long")
+    total = stored.agg(F.count(F.lit(1)).alias("stored"), none.alias("held"), none.alias("missing"), none.alias("altered"))
+    parts = total.unionByName(held(~any_null(keys), False)).unionByName(held(any_null(keys), True))
+    return parts.agg(
+        F.sum("stored").alias("stored_rows"), F.sum("missing").alias("missing_keys"),
+        (F.sum("stored") - F.sum("held")).alias("surplus_rows"), F.sum("altered").alias("altered_rows"),
     ).withColumn("damaged", F.expr("missing_keys <> 0 OR surplus_rows <> 0 OR altered_rows <> 0"))

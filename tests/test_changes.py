@@ -74,3 +74,9 @@ def test_audit_counts_each_kind_of_damage(spark):
     assert compare(defined) == (4, 0, 0, 0, False)
     assert compare(defined.limit(0)) == (0, 4, 0, 0, True)
     assert compare(defined.limit(0), defined.limit(0)) == (0, 0, 0, 0, False)
+
+
+def test_audit_compares_keys_with_null_parts(spark):
+    defined = spark.createDataFrame(BEFORE, RATINGS)
+    stored = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, NAN, 10), (None, 2, None, 6), (None, 2, None, 5), (None, 4, 2.0, None), (3, None, 1.0, 1)], RATINGS)
+    assert tuple(compare_stored(stored, defined, KEYS).first()) == (6, 1, 2, 1, True)

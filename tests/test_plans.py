@@ -3,6 +3,9 @@ Python or Cartesian products in the hot path."""
 
 from __future__ import annotations
 
+import re
+
+from strata.operators.changes import compare_stored
 from strata.operators.dedup import latest_per_key
 from strata.operators.merge import upsert
 from strata.operators.profile import column_profile
@@ -50,6 +53,15 @@ def test_merge_shuffles_the_reduced_source_once(spark):
     assert plan_of(merged).count("Exchange hashpartitioning") == 2
 
 
+def test_an_audit_shuffles_each_table_once(spark):
+    columns = "userid bigint, movieid bigint, rating double, timestamp bigint"
+    raw, stored = (spark.createDataFrame([(1, 1, 3.0, n)], columns) for n in (2, 1))
+    found = compare_stored(stored, latest_per_key(raw, ["userid", "movieid"], ["timestamp"]), ["userid", "movieid"])
+    # on the plain keys: each table once for the rows without a NULL key part, two aggregates for the others
+    dealt = re.findall(r"Exchange hashpartitioning\(userid#\d+L, movieid#\d+L, \d+\)", plan_of(found))
+    assert len(dealt) == 4 and "hashpartitioning(__defined" not in plan_of(found)
+
+
 def test_exact_profile_never_multiplies_rows(spark):
     assert "Expand" not in plan_of(column_profile(spark.createDataFrame([(1, "a")], "id bigint, name string"), "t"))
 
