@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.remembered import remembered
 from strata.llm.tables import read_table, stored, texts
 from strata.session import ensure_checkpoint_dir
 
@@ -52,15 +53,12 @@ class WordHashes(dict):
         return value
 
 
-HASHES = WordHashes()
-
-
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
     """The sorted distinct hashes of the text's shingles."""
     split = text.encode().lower().split()  # of bytes: only A-Z is lowered, only ASCII blanks divide
     if not split:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(HASHES.__getitem__, split), np.uint64, len(split))
+    hashes = np.fromiter(map(remembered(WordHashes).__getitem__, split), np.uint64, len(split))
     width = min(words, len(split))
     count = len(split) - width + 1
     out = np.full(count, width, np.uint64)

@@ -18,7 +18,6 @@ by one.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -29,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.remembered import remembered
 from strata.llm.tables import read_table, texts
 from strata.llm.word_cache import WordCache, chunks
 from strata.session import ensure_checkpoint_dir
@@ -95,17 +95,12 @@ class TextTokens:
         return [self.words.join(w) for w in words]
 
 
-@functools.lru_cache(maxsize=2)
-def loaded(tokenizer: str) -> TextTokens:
-    return TextTokens(tokenizer)
-
-
 def cut(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Every document's token ids in pieces of at most ``capacity``, with their checksums."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one tokenizer file
 
     def run(batches):
-        tokens, end = loaded(shared.value), int(end_id).to_bytes(4, "little")
+        tokens, end = remembered(TextTokens, shared.value), int(end_id).to_bytes(4, "little")
         for batch in batches:
             keys, at, rows = batch.column("doc_id").to_pylist(), 0, []
             for part in chunks(batch.column("text").to_pylist()):

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
+from strata.llm.remembered import remembered
+
 BASE = 0x9E3779B97F4A7C15
 SIZE = 1 << 21
 
 
-@functools.lru_cache(maxsize=1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base modulo 2**64 and of its inverse."""
     both = []
@@ -33,7 +32,7 @@ class PartHashes:
         size = SIZE
         while size <= len(data):
             size *= 2
-        up, self.down = powers(size)
+        up, self.down = remembered(powers, size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self.sums[1:])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import bpe, licenses, line_dedup, near_duplicates, packing, quality_rules, repeated_passages, toxicity
 from strata.llm.components import components
+from strata.llm.remembered import remembered
 from strata.llm.word_cache import WordCache
 from tests.conftest import spark
 
@@ -278,6 +280,15 @@ def test_a_full_word_cache_keeps_the_words_in_use():
     assert asked.count("a") == 1 and len(cache.known) <= 3
 
 
+def test_workers_remember_one_step_at_a_time():
+    hashes = weakref.ref(remembered(near_duplicates.WordHashes))
+    assert remembered(near_duplicates.WordHashes) is hashes()
+    line_dedup.Lines(["another step's text"], 1)
+    assert hashes() is None
+    near_duplicates.shingles("and back again")
+    assert remembered(near_duplicates.WordHashes).keys() == {b"and", b"back", b"again"}
+
+
 def test_toxic_sentence_is_found():
     rng = random.Random(5)  # made-up sentences; one word stands for an insult
     calm = lambda: " ".join(rng.choices(["day", "tree", "walk", "rain", "book"], k=6))
