@@ -146,12 +146,13 @@ def ensure_distinct_paths(output_root: str, input_paths: list[str]) -> None:
 
 
 def write_version(df: DataFrame, root: str, inputs: tuple[str, ...] = (), fmt: str = "parquet",
-                  tag: str | None = None, compression: str | None = None,
+                  tag: str | None = None, compression: str | None = "zstd",
                   partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new complete version of the table at ``root``; return its path.
 
     The write fails rather than touching an existing folder, and it refuses a
     root equal to, inside or around any of the ``inputs`` the plan reads.
+    Every version holds the whole table, hence the denser compression than Spark's default.
     """
     spark = df.sparkSession
     ensure_distinct_paths(fs.qualified(spark, root), [fs.qualified(spark, p) for p in inputs])

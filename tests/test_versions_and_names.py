@@ -113,3 +113,11 @@ def test_damaged_tables_are_found_and_repaired(spark, scratch_dir):
     assert versioned.current_version(spark, f"{scratch_dir}/staged/tags") == before
     assert versioned.current_version(spark, f"{scratch_dir}/staged/links") != links
     assert audit.audit(stored(), audit.defined_tables(raw_tables)).where("damaged").isEmpty()
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_versions_are_stored_densely(spark, scratch_dir, fmt):
+    path = versioned.write_version(spark.range(9), f"{scratch_dir}/t", fmt=fmt)
+    assert [name for name in os.listdir(path) if name.endswith(f".{fmt}")]
+    assert all(".zst" in name for name in os.listdir(path) if name.endswith(f".{fmt}"))
+    assert versioned.read_current(spark, f"{scratch_dir}/t", fmt).count() == 9
